@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
-def read_numbered_lines(spark: SparkSession, paths: str | Sequence[str], line_sep: str | None = None) -> DataFrame:
+def read_numbered_lines(spark: SparkSession, paths: str | Sequence[str], line_sep: str | None = None,
+                        recursive: bool = False) -> DataFrame:
     """Rows ``path, line_no, value`` for every line of the given files or folders.
 
     ``path`` is the qualified file path; ``line_no`` is 0-based within the file.
@@ -23,7 +24,7 @@ def read_numbered_lines(spark: SparkSession, paths: str | Sequence[str], line_se
     if isinstance(paths, str):
         paths = [paths]
     paths = list(dict.fromkeys(paths))
-    reader = spark.read.format("text")
+    reader = spark.read.format("text").option("recursiveFileLookup", str(recursive).lower())
     if line_sep is not None:
         reader = reader.option("lineSep", line_sep)
     raw = reader.load(paths).select(
