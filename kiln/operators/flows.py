@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from kiln.functions.numbers import strict_long
 from kiln.functions.text import split_tabs
 from kiln.operators.ordering import with_position
+from kiln.operators.select import select_where
 
 LINE_ID = ("file_name", "byte_offset")
 PHONE_FIELD, UP_FIELD, DOWN_FIELD, MIN_FIELDS = 1, 8, 9, 10
@@ -35,15 +36,18 @@ def classify_lines(lines: DataFrame, phone_field: int = PHONE_FIELD, up_field: i
     """Add ``phone``, ``up_flow``, ``down_flow`` and ``reason`` (null when valid).
 
     ``reason`` is the first failing rule: too_few_fields, bad_up, bad_down.
+    The line is split once; later steps read the split fields by name.
     """
-    fields = split_tabs(F.col("line"))
-    up = strict_long(F.get(fields, up_field))
-    down = strict_long(F.get(fields, down_field))
-    reason = (F.when(F.size(fields) < min_fields, F.lit("too_few_fields"))
-              .when(up.isNull(), F.lit("bad_up"))
-              .when(down.isNull(), F.lit("bad_down")))
-    return lines.select("*", F.get(fields, phone_field).alias("phone"),
-                        up.alias("up_flow"), down.alias("down_flow"), reason.alias("reason"))
+    split = lines.select("*", split_tabs(F.col("line")).alias("_fields"))
+    picked = split.select(*lines.columns, F.size("_fields").alias("_n"),
+                          F.get("_fields", phone_field).alias("phone"),
+                          F.get("_fields", up_field).alias("_up"), F.get("_fields", down_field).alias("_down"))
+    typed = picked.select(*lines.columns, "_n", "phone", strict_long(F.col("_up")).alias("up_flow"),
+                          strict_long(F.col("_down")).alias("down_flow"))
+    reason = (F.when(F.col("_n") < min_fields, F.lit("too_few_fields"))
+              .when(F.col("up_flow").isNull(), F.lit("bad_up"))
+              .when(F.col("down_flow").isNull(), F.lit("bad_down")))
+    return typed.select(*lines.columns, "phone", "up_flow", "down_flow", reason.alias("reason"))
 
 
 def project_flow_fields(lines: DataFrame, line_id: Sequence[str] = LINE_ID, **positions: int) -> DataFrame:
@@ -52,16 +56,16 @@ def project_flow_fields(lines: DataFrame, line_id: Sequence[str] = LINE_ID, **po
     Fields are projected before the de-duplicating shuffle, so long raw lines
     never cross the network.
     """
-    valid = classify_lines(lines, **positions).filter(F.col("reason").isNull())
-    return (valid.select(*line_id, "phone", "up_flow", "down_flow")
-            .dropDuplicates(list(line_id))
-            .withColumn("sum_flow", F.col("up_flow") + F.col("down_flow")))
+    classified = classify_lines(lines, **positions)
+    valid = select_where(classified, F.col("reason").isNull(), *line_id, "phone", "up_flow", "down_flow")
+    return valid.dropDuplicates(list(line_id)).withColumn("sum_flow", F.col("up_flow") + F.col("down_flow"))
 
 
 def flow_bad_lines(lines: DataFrame, line_id: Sequence[str] = LINE_ID, **positions: int) -> DataFrame:
     """One row per distinct invalid line with the line and the first rule it breaks."""
-    bad = classify_lines(lines, **positions).filter(F.col("reason").isNotNull())
-    return bad.select(*line_id, "line", "reason").dropDuplicates(list(line_id))
+    classified = classify_lines(lines, **positions)
+    bad = select_where(classified, F.col("reason").isNotNull(), *line_id, "line", "reason")
+    return bad.dropDuplicates(list(line_id))
 
 
 def totals_by_phone(valid: DataFrame) -> DataFrame:
@@ -86,7 +90,7 @@ def sort_by_key(totals: DataFrame) -> DataFrame:
 
 def approx_distinct_phones(lines: DataFrame, rsd: float = 0.01, **positions: int) -> DataFrame:
     """HyperLogLog++ estimate of the distinct phones over valid lines."""
-    valid = classify_lines(lines, **positions).filter(F.col("reason").isNull())
+    valid = select_where(classify_lines(lines, **positions), F.col("reason").isNull(), "phone")
     return valid.agg(F.approx_count_distinct("phone", rsd).cast("double").alias("distinct_phones"))
 
 

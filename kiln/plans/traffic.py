@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kiln.operators import flows
+from kiln.operators.select import select_where
 from kiln.session import read_table, scratch_dir
 from kiln.sources import fs
 from kiln.sources.delimited import write_single_tsv
@@ -70,13 +71,14 @@ def run_flow_report(spark: SparkSession, lines: DataFrame, output_path: str, mod
         check = F.when(F.col("reason").isNotNull(),
                        F.raise_error(F.concat(F.lit("invalid log line ("), F.col("reason"), F.lit("): "),
                                               F.substring("line", 1, 200))))
-        valid = classified.withColumn("_check", check).filter(F.col("_check").isNull())
+        keep = F.coalesce(check, F.lit(True))
     else:
-        valid = classified.filter(F.col("reason").isNull())
+        keep = F.col("reason").isNull()
         if quarantine_path:
-            bad = classified.filter(F.col("reason").isNotNull()).select(*line_id, "line", "reason")
+            bad = select_where(classified, F.col("reason").isNotNull(), *line_id, "line", "reason")
             bad.dropDuplicates(list(line_id)).write.mode("errorifexists").parquet(quarantine_path)
-    deduped = valid.select(*line_id, "phone", "up_flow", "down_flow").dropDuplicates(list(line_id))
+    valid = select_where(classified, keep, *line_id, "phone", "up_flow", "down_flow")
+    deduped = valid.dropDuplicates(list(line_id))
     totals = flows.totals_by_phone(deduped)
     return write_single_tsv(totals, REPORT_COLUMNS, output_path, order_by=["phone"])
 

@@ -1,52 +1,81 @@
 """Keyed upsert sinks for windowed results.
 
-``UpsertTable`` keeps a Parquet table in a versioned folder: each delivered
-batch replaces the rows with its keys and inserts the rest, and becomes
-visible in one atomic version switch.  Batch ids already applied are
-recorded, so a replayed batch is skipped; applying the same rows again would
-not change the table either.  ``jdbc_upsert`` does the same against a
-database table through a staging table and one MERGE statement.
+``UpsertTable`` is a merge-on-read Parquet table: every delivered batch is
+written once as its own directory and switched in with one atomic rename, so
+a batch costs work in proportion to its own size, not to the table's.  A
+reader resolves each key to its row from the latest batch.  Batch ids already
+applied are skipped; re-applying the same rows without an id changes nothing
+either, since the latest copy of a key wins and equals the earlier one.
+``consolidate`` folds all batches into one base snapshot for faster reads.
+
+``jdbc_upsert`` does the same against a database table through a staging
+table and one MERGE statement.
 """
 
 from __future__ import annotations
 
+import re
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kiln.sources.versioned import VersionedTable
+from kiln.sources import fs
+
+_BATCH = re.compile(r"^b(\d{10})-(.*)$")
 
 
 class UpsertTable:
     def __init__(self, spark: SparkSession, root: str, keys: Sequence[str], schema: str):
         self.spark, self.keys, self.schema = spark, list(keys), schema
-        self.store = VersionedTable(spark, root)
+        self.root = root.rstrip("/")
+        self.columns = [f.strip().split(" ")[0] for f in schema.split(",")]
 
-    def read(self) -> DataFrame:
-        cur = self.store.read("rows", self.schema)
-        return cur if cur is not None else self.spark.createDataFrame([], self.schema)
+    def _batches(self) -> list[tuple[int, str, str]]:
+        out = []
+        for n in fs.list_names(self.spark, self.root):
+            m = _BATCH.match(n)
+            if m:
+                out.append((int(m.group(1)), m.group(2), f"{self.root}/{n}"))
+        return sorted(out)
 
-    def applied(self) -> DataFrame:
-        cur = self.store.read("batches", "batch_id string")
-        return cur if cur is not None else self.spark.createDataFrame([], "batch_id string")
+    def read(self) -> DataFrame:
+        """The table: per key, the row of the latest batch holding it."""
+        batches = self._batches()
+        if not batches:
+            return self.spark.createDataFrame([], self.schema)
+        data = self.spark.read.schema(f"{self.schema}, _seq bigint").parquet(*[p for _, _, p in batches])
+        latest = F.max_by(F.struct(*[c for c in self.columns if c not in self.keys]), "_seq")
+        resolved = data.groupBy(*self.keys).agg(latest.alias("_row"))
+        return resolved.select(*[F.col(c) if c in self.keys else F.col(f"_row.{c}").alias(c) for c in self.columns])
 
     def upsert(self, rows: DataFrame, batch_id: str | int | None = None) -> int | None:
-        """Replace or insert ``rows`` by key in one atomic switch.
+        """Write ``rows`` as the next batch in one atomic switch.
 
-        Rows of one batch must be unique by key.  With ``batch_id`` a batch
-        applied before is skipped.
+        Rows of one batch must be unique by key.  A ``batch_id`` applied
+        before is skipped.  Returns the batch's sequence number.
         """
-        applied = self.applied()
-        if batch_id is not None and not applied.filter(F.col("batch_id") == str(batch_id)).isEmpty():
-            return self.store.current()
-        cols = [f.strip().split(" ")[0] for f in self.schema.split(",")]
-        incoming = rows.select(*cols)
-        kept = self.read().join(incoming.select(*self.keys), self.keys, "left_anti")
-        batches = applied
+        batches = self._batches()
+        label = str(batch_id) if batch_id is not None else f"anon-{uuid.uuid4().hex[:12]}"
         if batch_id is not None:
-            batches = applied.unionByName(self.spark.createDataFrame([(str(batch_id),)], "batch_id string"))
-        return self.store.commit({"rows": kept.unionByName(incoming), "batches": batches})
+            for seq, name, _ in batches:
+                if name == label:
+                    return seq
+        seq = (batches[-1][0] + 1) if batches else 1
+        staging = f"{self.root}/_staging-{uuid.uuid4().hex}"
+        try:
+            rows.select(*self.columns).withColumn("_seq", F.lit(seq).cast("bigint")).write.parquet(staging)
+            fs.rename(self.spark, staging, f"{self.root}/b{seq:010d}-{label}")
+        finally:
+            fs.remove_created(self.spark, staging)
+        return seq
+
+    def consolidate(self) -> int | None:
+        """Write the resolved table as one new batch; later reads scan it first."""
+        if not self._batches():
+            return None
+        return self.upsert(self.read(), batch_id=f"consolidated-{uuid.uuid4().hex[:8]}")
 
 
 def jdbc_upsert(rows: DataFrame, url: str, table: str, keys: Sequence[str], properties: dict[str, str]) -> None:

@@ -34,46 +34,63 @@ def parse_utc_time(text: Column) -> Column:
     frac = F.regexp_extract(text, TIME_TEXT, 2)
     base = F.try_to_timestamp(F.concat(whole, F.lit(" +0000")), F.lit("yyyy-MM-dd HH:mm:ss Z"))
     micros = F.when(frac == "", F.lit(0)).otherwise(F.rpad(frac, 6, "0").cast("long"))
-    ok = text.rlike(TIME_TEXT) & base.isNotNull()
-    return F.when(ok, F.timestamp_micros(F.unix_micros(base) + micros))
-
-
-def parse_payload(payload: Column) -> Column:
-    """A struct ``(valid, account_id, amount, transaction_time)`` for a payload."""
-    fields = [_unquote(F.regexp_extract(payload, PAYLOAD, i)) for i in (1, 2, 3)]
-    shaped = F.coalesce(payload.rlike(PAYLOAD), F.lit(False))
-    account = strict_long(fields[0], PLAIN_SIGNED_INTEGER)
-    amount = strict_long(fields[1], PLAIN_SIGNED_INTEGER)
-    amount_ok = (fields[1] == "") | amount.isNotNull()
-    ts = parse_utc_time(fields[2])
-    valid = shaped & account.isNotNull() & amount_ok & ts.isNotNull()
-    return F.struct(F.coalesce(valid, F.lit(False)).alias("valid"), account.alias("account_id"),
-                    amount.alias("amount"), ts.alias("transaction_time"))
+    return F.when(text.rlike(TIME_TEXT) & base.isNotNull(), F.timestamp_micros(F.unix_micros(base) + micros))
 
 
 def classify_messages(messages: DataFrame) -> DataFrame:
-    """Messages with their parsed payload in column ``p``."""
-    return messages.withColumn("p", parse_payload(F.col("payload")))
+    """Messages with their parsed payload in struct column ``p``
+    (``valid, account_id, amount, transaction_time``).
+
+    The parse runs in stages of named columns, so each regular expression is
+    evaluated once per message.
+    """
+    shaped = messages.select(
+        "*", F.coalesce(F.col("payload").rlike(PAYLOAD), F.lit(False)).alias("_shaped"),
+        *[F.regexp_extract(F.col("payload"), PAYLOAD, i).alias(f"_f{i}") for i in (1, 2, 3)])
+    unquoted = shaped.select(
+        *messages.columns, "_shaped", *[_unquote(F.col(f"_f{i}")).alias(f"_v{i}") for i in (1, 2, 3)])
+    typed = unquoted.select(
+        *messages.columns, "_shaped", "_v2",
+        strict_long(F.col("_v1"), PLAIN_SIGNED_INTEGER).alias("_account"),
+        strict_long(F.col("_v2"), PLAIN_SIGNED_INTEGER).alias("_amount"),
+        F.when(F.col("_v3").rlike(TIME_TEXT), F.col("_v3")).alias("_time_text"))
+    timed = typed.select(
+        *messages.columns, "_shaped", "_v2", "_account", "_amount",
+        F.regexp_extract(F.col("_time_text"), TIME_TEXT, 1).alias("_whole"),
+        F.regexp_extract(F.col("_time_text"), TIME_TEXT, 2).alias("_frac"))
+    base = F.try_to_timestamp(F.concat(F.col("_whole"), F.lit(" +0000")), F.lit("yyyy-MM-dd HH:mm:ss Z"))
+    micros = F.when(F.col("_frac") == "", F.lit(0)).otherwise(F.rpad(F.col("_frac"), 6, "0").cast("long"))
+    stamped = timed.select(*messages.columns, "_shaped", "_v2", "_account", "_amount",
+                           F.timestamp_micros(F.unix_micros(base) + micros).alias("_ts"))
+    valid = (F.col("_shaped") & F.col("_account").isNotNull()
+             & ((F.col("_v2") == "") | F.col("_amount").isNotNull()) & F.col("_ts").isNotNull())
+    return stamped.select(*messages.columns, F.struct(
+        F.coalesce(valid, F.lit(False)).alias("valid"), F.col("_account").alias("account_id"),
+        F.col("_amount").alias("amount"), F.col("_ts").alias("transaction_time")).alias("p"))
 
 
 def valid_transactions(messages: DataFrame) -> DataFrame:
     """Typed transactions of the valid messages, with their message position."""
-    return classify_messages(messages).filter(F.col("p.valid")).select(
-        "topic_partition", "msg_offset", "broker_ts", F.col("p.account_id").alias("account_id"),
-        F.col("p.amount").alias("amount"), F.col("p.transaction_time").alias("transaction_time"))
+    parsed = classify_messages(messages)
+    row = F.struct("topic_partition", "msg_offset", "broker_ts", F.col("p.account_id").alias("account_id"),
+                   F.col("p.amount").alias("amount"), F.col("p.transaction_time").alias("transaction_time"))
+    return parsed.select(F.inline(F.filter(F.array(row), lambda _r: F.col("p.valid"))))
 
 
 def parse_errors(messages: DataFrame) -> DataFrame:
     """Messages whose payload is not a valid transaction, payload unchanged."""
-    return classify_messages(messages).filter(~F.col("p.valid")).select("topic_partition", "msg_offset", "payload")
+    parsed = classify_messages(messages)
+    row = F.struct("topic_partition", "msg_offset", "payload")
+    return parsed.select(F.inline(F.filter(F.array(row), lambda _r: ~F.col("p.valid"))))
 
 
 def fail_on_invalid(messages: DataFrame) -> DataFrame:
     """Valid transactions; the job fails at the first malformed message."""
-    checked = classify_messages(messages).withColumn(
-        "_check", F.when(~F.col("p.valid"), F.raise_error(F.concat(
-            F.lit("malformed transaction message at partition "), F.col("topic_partition").cast("string"),
-            F.lit(" offset "), F.col("msg_offset").cast("string"), F.lit(": "), F.col("payload")))))
-    return checked.filter(F.col("_check").isNull() & F.col("p.valid")).select(
-        "topic_partition", "msg_offset", "broker_ts", F.col("p.account_id").alias("account_id"),
-        F.col("p.amount").alias("amount"), F.col("p.transaction_time").alias("transaction_time"))
+    parsed = classify_messages(messages)
+    failure = F.raise_error(F.concat(
+        F.lit("malformed transaction message at partition "), F.col("topic_partition").cast("string"),
+        F.lit(" offset "), F.col("msg_offset").cast("string"), F.lit(": "), F.col("payload")))
+    checked = F.when(~F.col("p.valid"), failure).otherwise(F.lit(True))
+    row = F.struct("topic_partition", "msg_offset", "broker_ts", F.col("p.account_id").alias("account_id"),
+                   F.col("p.amount").alias("amount"), F.col("p.transaction_time").alias("transaction_time"))
+    return parsed.select(F.inline(F.filter(F.array(row), lambda _r: checked)))
