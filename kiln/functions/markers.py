@@ -14,9 +14,11 @@ expressions and run inside whole-stage code generation.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kiln.operators.select import project_once
+
 # One filler token as the reader removes it: a space, 'g', 2 to 256 'e', then 'k'.
 MARKER_TOKEN = " ge{2,256}k"
 # The longest run a writer emits (its token then has 255 'e').
@@ -35,21 +37,13 @@ def _run_length(n: Column, pos: Column, seed: int, key: list[Column]) -> Column:
     return F.when(remaining == 2, F.lit(2)).otherwise(drawn.cast("int"))
 
 
-def insert_markers(value: Column, seed: int, *key: Column) -> Column:
-    """Cut ``value`` into random runs of words, each followed by its token.
-
-    ``key`` identifies the line (for example document id and line number) and
-    together with ``seed`` fixes the random choices.
-    """
-    words = F.split(value, " ", -1)
-    n = F.size(words)
-    key_cols = list(key)
+def _marked(words: Column, n: Column, seed: int, key: list[Column]) -> Column:
     init = F.struct(F.lit(0).alias("pos"),
                     F.array().cast("array<int>").alias("starts"),
                     F.array().cast("array<int>").alias("runs"))
 
     def step(acc: Column, _j: Column) -> Column:
-        k = _run_length(n, acc["pos"], seed, key_cols)
+        k = _run_length(n, acc["pos"], seed, key)
         advanced = F.struct((acc["pos"] + k).alias("pos"),
                             F.array_append(acc["starts"], acc["pos"]).alias("starts"),
                             F.array_append(acc["runs"], k).alias("runs"))
@@ -58,10 +52,34 @@ def insert_markers(value: Column, seed: int, *key: Column) -> Column:
     # each run takes at least two words, so n div 2 steps always suffice
     steps = F.sequence(F.lit(0), F.greatest(F.floor(n / 2).cast("int") - 1, F.lit(0)))
     plan = F.aggregate(steps, init, step)
-    starts, runs, end = plan["starts"], plan["runs"], plan["pos"]
     pieces = F.transform(
-        F.arrays_zip(starts.alias("s"), runs.alias("k")),
+        F.arrays_zip(plan["starts"].alias("s"), plan["runs"].alias("k")),
         lambda r: F.concat(F.array_join(F.slice(words, r["s"] + 1, r["k"]), " "),
                            F.lit(" g"), F.repeat(F.lit("e"), r["k"]), F.lit("k")))
+    end = plan["pos"]
     tail = F.when(end < n, F.array(F.element_at(words, end + 1))).otherwise(F.array().cast("array<string>"))
     return F.array_join(F.concat(pieces, tail), " ")
+
+
+def insert_markers(value: Column, seed: int, *key: Column) -> Column:
+    """Cut ``value`` into random runs of words, each followed by its token.
+
+    ``key`` identifies the line (for example document id and line number) and
+    together with ``seed`` fixes the random choices.  For large inputs prefer
+    ``with_markers``, which splits each line once.
+    """
+    words = F.split(value, " ", -1)
+    return _marked(words, F.size(words), seed, list(key))
+
+
+def with_markers(df: DataFrame, value: str, seed: int, key: list[str], out: str = "value") -> DataFrame:
+    """``df`` with column ``out`` holding ``value`` in marker format.
+
+    The line is split into words once, in its own projection, and the run
+    fold reads the words by name.
+    """
+    cols = [c for c in df.columns if c != out]
+    sized = project_once(df, *cols, F.split(F.col(value), " ", -1).alias("_words")) \
+        .withColumn("_n", F.size("_words"))
+    marked = _marked(F.col("_words"), F.col("_n"), seed, [F.col(k) for k in key])
+    return sized.select(*cols, marked.alias(out))

@@ -25,6 +25,14 @@ def split_lines(text: Column) -> Column:
         .otherwise(trimmed)
 
 
+def lines_of_parts(parts: Column, text: Column) -> Column:
+    """Lines from the pieces of ``text`` split at line breaks (see ``split_lines``)."""
+    n = F.size(parts)
+    trimmed = F.when(F.element_at(parts, -1) == F.lit(""), F.slice(parts, 1, n - 1)).otherwise(parts)
+    return F.when(n == 1, F.when(text == F.lit(""), F.array().cast("array<string>")).otherwise(parts)) \
+        .otherwise(trimmed)
+
+
 def split_words(line: Column) -> Column:
     """Words of a line: split at every single space, empty pieces dropped."""
     return F.filter(F.split(line, " ", -1), lambda w: w != F.lit(""))

@@ -17,3 +17,10 @@ def select_where(df: DataFrame, condition: Column, *columns: Column | str) -> Da
     """``df.filter(condition).select(*columns)``, evaluating ``df``'s columns once."""
     row = F.struct(*columns)
     return df.select(F.inline(F.filter(F.array(row), lambda _r: condition)))
+
+
+def project_once(df: DataFrame, *columns: Column | str) -> DataFrame:
+    """``df.select(*columns)`` where each column is computed once per row even
+    when later steps use it many times (the optimizer would otherwise inline
+    the expression into every use)."""
+    return df.select(F.inline(F.array(F.struct(*columns))))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kiln.functions.markers import insert_markers, strip_markers
+from kiln.functions.markers import strip_markers, with_markers
 from kiln.operators.index import corpus_lines
 from kiln.session import read_table, scratch_dir
 from kiln.sources.marker_text import read_marker_records, write_marker_text
@@ -20,8 +20,7 @@ def strip_marker_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def insert_marker_lines(spark: SparkSession, tables_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     lines = corpus_lines(read_table(spark, tables_dir, "corpus_files"))
-    return lines.select("doc_id", "line_no",
-                        insert_markers(F.col("line"), seed, F.col("doc_id"), F.col("line_no")).alias("value"))
+    return with_markers(lines, "line", seed, ["doc_id", "line_no"]).select("doc_id", "line_no", "value")
 
 
 def export_corpus(spark: SparkSession, tables_dir: str, out_path: str, seed: int = DEFAULT_SEED,

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kiln.functions.markers import insert_markers, strip_markers
+from kiln.functions.markers import strip_markers, with_markers
 from kiln.sources import fs
 from kiln.sources.text_lines import read_numbered_lines
 
@@ -31,8 +31,9 @@ def write_marker_text(df: DataFrame, path: str, columns: Sequence[str], seed: in
     """
     line = F.concat_ws(sep, *[F.col(c).cast("string") for c in columns]) if len(columns) > 1 \
         else F.col(columns[0]).cast("string")
-    marked = insert_markers(line, seed, *[F.col(k) for k in key]).alias("value")
-    writer = df.select(marked).write.mode("errorifexists")
+    lines = df.select(*[F.col(k) for k in key], line.alias("_line"))
+    marked = with_markers(lines, "_line", seed, list(key), out="value").select("value")
+    writer = marked.write.mode("errorifexists")
     if compression:
         writer = writer.option("compression", compression)
     writer.text(path)
