@@ -1,0 +1,64 @@
+"""A table stored as hash buckets of a key, changed bucket by bucket.
+
+Rows live in ``<root>/data/<write-id>/bucket=<b>/``; a manifest version
+(``<root>/manifests/v00000001`` ...) lists, per bucket, the data folder that
+currently holds it, plus small side tables.  A change rewrites only the
+buckets whose keys it touches, then switches to a new manifest with one
+atomic rename, so readers see the old or the new table, never a mix, and a
+small change to a large table costs work in proportion to the touched
+buckets.  One writer at a time is assumed.  Superseded data folders stay in
+place; reclaiming them is left to the owner of the storage.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from kiln.sources import fs
+from kiln.sources.versioned import VersionedTable
+
+
+class BucketedTable:
+    def __init__(self, spark: SparkSession, root: str, key: str, schema: str, buckets: int = 64):
+        self.spark, self.root, self.key, self.schema, self.buckets = spark, root.rstrip("/"), key, schema, buckets
+        self.manifests = VersionedTable(spark, f"{self.root}/manifests")
+
+    def bucket_of(self, key_col: F.Column) -> F.Column:
+        return F.pmod(F.xxhash64(key_col), F.lit(self.buckets)).cast("int")
+
+    def manifest(self) -> list[tuple[int, str]]:
+        m = self.manifests.read("buckets", "bucket int, location string")
+        return [] if m is None else [(r["bucket"], r["location"]) for r in m.collect()]
+
+    def side(self, name: str, schema: str) -> DataFrame | None:
+        return self.manifests.read(name, schema) if self.manifests.current() is not None else None
+
+    def read(self, only: list[int] | None = None) -> DataFrame:
+        """All rows, or the rows of the listed buckets."""
+        entries = [(b, loc) for b, loc in self.manifest() if only is None or b in only]
+        if not entries:
+            return self.spark.createDataFrame([], self.schema)
+        paths = [f"{loc}/bucket={b}" for b, loc in entries]
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
+    def commit(self, changed: DataFrame | None, touched: list[int], sides: dict[str, DataFrame]) -> int:
+        """Replace the ``touched`` buckets by the rows of ``changed`` (which must
+        hold exactly those buckets' new content) and switch atomically."""
+        entries = dict(self.manifest())
+        if changed is not None and touched:
+            location = f"{self.root}/data/{uuid.uuid4().hex}"
+            cols = [f.strip().split(" ")[0] for f in self.schema.split(",")]
+            laid_out = changed.select(*cols, self.bucket_of(F.col(self.key)).alias("bucket")) \
+                .repartition("bucket").sortWithinPartitions("bucket", self.key)
+            laid_out.write.partitionBy("bucket").parquet(location)
+            written = {int(n.split("=", 1)[1]) for n in fs.list_names(self.spark, location) if n.startswith("bucket=")}
+            for b in touched:
+                if b in written:
+                    entries[b] = location
+                else:
+                    entries.pop(b, None)
+        table = self.spark.createDataFrame(sorted(entries.items()), "bucket int, location string")
+        return self.manifests.commit({"buckets": table, **sides})
