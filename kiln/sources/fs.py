@@ -69,3 +69,30 @@ def remove_created(spark: SparkSession, path: str) -> None:
     fs, jpath = _fs(spark, path)
     if fs.exists(jpath):
         fs.delete(jpath, True)
+
+
+def rename_many(spark: SparkSession, pairs: list[tuple[str, str]]) -> list[tuple[str, str]]:
+    """Rename each (src, dst) to a destination that must not exist yet.
+
+    Parent folders are created once per distinct parent.  Returns the pairs
+    done; on the first refusal raises with ``done`` attached to the error, so
+    a caller can undo exactly what was moved.
+    """
+    done: list[tuple[str, str]] = []
+    if not pairs:
+        return done
+    fsys, _ = _fs(spark, pairs[0][1])
+    jvm = spark.sparkContext._jvm
+    for parent in sorted({dst.rsplit("/", 1)[0] for _, dst in pairs}):
+        fsys.mkdirs(jvm.org.apache.hadoop.fs.Path(parent))
+    for src, dst in pairs:
+        ok = False
+        try:
+            ok = bool(fsys.rename(jvm.org.apache.hadoop.fs.Path(src), jvm.org.apache.hadoop.fs.Path(dst)))
+        finally:
+            if not ok:
+                err = OSError(f"cannot rename {src} to {dst}")
+                err.done = done
+                raise err
+        done.append((src, dst))
+    return done
