@@ -25,20 +25,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     On a cluster this is the shared (HDFS / object store) folder the cluster is
     configured with.  Only when the session names none (a local test session)
     is a fresh local folder created and registered as the checkpoint folder.
+    The session's checkpoint folder is registered at most once.
     """
     sc = spark.sparkContext
     root = sc.getConf().get("spark.checkpoint.dir", None)
+    current = sc.getCheckpointDir()
+    if not root and current:
+        root = current.rstrip("/").rsplit("/", 1)[0]
     if not root:
-        try:
-            root = spark.conf.get("spark.checkpoint.dir")
-        except Exception:
-            root = None
-    if not root:
-        current = sc.getCheckpointDir()
-        if current:
-            return current
         root = tempfile.mkdtemp(prefix="kiln-ckpt-")
-    sc.setCheckpointDir(root)
+    if not current:
+        sc.setCheckpointDir(root)
     return root
 
 
