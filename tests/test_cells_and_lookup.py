@@ -12,6 +12,7 @@ from kiln.operators.lookup import DuplicateKeyError, lookup_misses, lookup_names
 from kiln.plans.cells import CELL_SCHEMA, CellTable, UndeclaredFamilyError, load_rosters
 from kiln.sources.rosters import invalid_bodies, parse_rosters
 
+# made-up student records for the test
 RECORDS = [{"name": "Bo", "info": {"student_id": "X02", "class": "2"}, "score": {"understanding": "90", "programming": "70"}},
            {"name": "Al", "info": {"student_id": "001", "class": "1"}, "score": {"understanding": "65", "programming": "88"}}]
 MUT_SCHEMA = ("mutation_id long, batch_id long, row_key string, family string, qualifier string, value string, "
@@ -46,6 +47,7 @@ def test_cell_table_sequence(spark, tmp_dir):
 
 
 def test_rosters_parse_dirty_bodies(spark):
+    # made-up roster files for the test, some deliberately broken
     docs = spark.createDataFrame([
         ("ok.json", '[{"name": "A", "info": {"class": 7, "city": null}, "score": "n/a"}, {"info": {"x": "1"}}]'),
         ("trunc.json", '[{"name": "B"'), ("obj.json", '{"name": "C"}'), ("mixed.json", '[1, {"name": "D"}]'),

@@ -25,6 +25,7 @@ def test_totals_example(spark):
 
 
 def test_bad_lines_and_reasons(spark):
+    # made-up log lines for the test, most deliberately malformed
     lines = [log_line("1", "1", "1", n_fields=9), "", log_line("1", "1.5", "1"), log_line("1", " 12", "1"),
              log_line("1", "", "1"), log_line("1", "1", "-"), log_line("1", "１２", "1"),
              log_line("1", "99999999999999999999", "1"), log_line("2", "+3", "-4"), log_line("3", "1", "1", field4="")]

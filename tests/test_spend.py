@@ -22,6 +22,7 @@ def report(df):
 
 
 def test_payload_rules(spark):
+    # made-up payloads for the test, many deliberately malformed
     cases = {"1,10,2024-01-01 10:00:00": True, "-5,,2024-01-01 10:00:00.5": True, '"7","12","2024-01-01 10:00:00"': True,
              "+5,1,2024-01-01 10:00:00": False, " 5,1,2024-01-01 10:00:00": False, "5,1.5,2024-01-01 10:00:00": False,
              "5;1;2024-01-01 10:00:00": False, "5,1": False, "5,1,2,3": False, "": False, "x,1,2024-01-01 10:00:00": False,
