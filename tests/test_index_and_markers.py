@@ -59,13 +59,13 @@ def test_chunks_concatenate_to_postings(spark):
 
 
 def test_merge_replaces_reindexed_documents(spark):
-    old = corpus(spark, [("1.txt", "a b"), ("2.txt", "b c")])
+    old = corpus(spark, [("1.txt", "a b z"), ("2.txt", "b c")])
     new = corpus(spark, [("2.txt", "c d"), ("3.txt", "a")])
     def tf(f):
         return index.term_frequency(index.words_of(index.corpus_lines(f)))
     merged = index.merge_postings(index.inverted_index(tf(old)), tf(new))
     again = index.merge_postings(merged, tf(new))
-    expected = {"a": [(1, 1), (3, 1)], "b": [(1, 1)], "c": [(2, 1)], "d": [(2, 1)]}
+    expected = {"a": [(1, 1), (3, 1)], "b": [(1, 1)], "c": [(2, 1)], "d": [(2, 1)], "z": [(1, 1)]}
     assert postings(merged) == expected and postings(again) == expected
 
 
