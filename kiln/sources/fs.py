@@ -54,7 +54,8 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
 
 
 def list_files(spark: SparkSession, path: str, recursive: bool = True) -> list[tuple[str, int]]:
-    """(qualified path, length) of files below ``path``."""
+    """(qualified path, length) of files below ``path``, listed on the driver
+    (for small folders; use ``data_files`` for many files)."""
     fs, jpath = _fs(spark, path)
     out = []
     it = fs.listFiles(jpath, recursive)
@@ -82,13 +83,13 @@ def rename_many(spark: SparkSession, pairs: list[tuple[str, str]]) -> list[tuple
     if not pairs:
         return done
     fsys, _ = _fs(spark, pairs[0][1])
-    jvm = spark.sparkContext._jvm
+    path_class = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
     for parent in sorted({dst.rsplit("/", 1)[0] for _, dst in pairs}):
-        fsys.mkdirs(jvm.org.apache.hadoop.fs.Path(parent))
+        fsys.mkdirs(path_class(parent))
     for src, dst in pairs:
         ok = False
         try:
-            ok = bool(fsys.rename(jvm.org.apache.hadoop.fs.Path(src), jvm.org.apache.hadoop.fs.Path(dst)))
+            ok = bool(fsys.rename(path_class(src), path_class(dst)))
         finally:
             if not ok:
                 err = OSError(f"cannot rename {src} to {dst}")
@@ -96,3 +97,12 @@ def rename_many(spark: SparkSession, pairs: list[tuple[str, str]]) -> list[tuple
                 raise err
         done.append((src, dst))
     return done
+
+
+def data_files(spark: SparkSession, path: str) -> list[str]:
+    """Qualified paths of the data files below ``path`` (names starting with '_' or
+    '.' excluded), listed by one Spark file scan that reads no file contents."""
+    if not exists(spark, path):
+        return []
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    return [r["path"] for r in listing.select("path").collect()]
