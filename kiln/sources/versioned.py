@@ -23,14 +23,21 @@ _VERSION = re.compile(r"^v(\d{8})$")
 class VersionedTable:
     def __init__(self, spark: SparkSession, root: str, fmt: str = "parquet"):
         self.spark, self.root, self.fmt = spark, root.rstrip("/"), fmt
+        self._latest: int | None = None
 
     def versions(self) -> list[int]:
         return sorted(int(m.group(1)) for n in fs.list_names(self.spark, self.root)
                       if (m := _VERSION.match(n)))
 
     def current(self) -> int | None:
-        v = self.versions()
-        return v[-1] if v else None
+        """The newest version.  The folder is listed once per instance; after
+        that only the next version number is probed (one writer at a time)."""
+        if self._latest is None:
+            v = self.versions()
+            self._latest = v[-1] if v else 0
+        while fs.exists(self.spark, f"{self.root}/v{self._latest + 1:08d}"):
+            self._latest += 1
+        return self._latest or None
 
     def path(self, version: int, part: str = "data") -> str:
         return f"{self.root}/v{version:08d}/{part}"
@@ -58,6 +65,7 @@ class VersionedTable:
                     if got != expected:
                         raise RuntimeError(f"staged {name} holds {got} rows, expected {expected}")
             fs.rename(self.spark, staging, f"{self.root}/v{nxt:08d}")
+            self._latest = nxt
         finally:
             fs.remove_created(self.spark, staging)
         return nxt

@@ -31,14 +31,19 @@ class UpsertTable:
         self.spark, self.keys, self.schema = spark, list(keys), schema
         self.root = root.rstrip("/")
         self.columns = [f.strip().split(" ")[0] for f in schema.split(",")]
+        self._known: list[tuple[int, str, str]] | None = None
 
     def _batches(self) -> list[tuple[int, str, str]]:
-        out = []
-        for n in fs.list_names(self.spark, self.root):
-            m = _BATCH.match(n)
-            if m:
-                out.append((int(m.group(1)), m.group(2), f"{self.root}/{n}"))
-        return sorted(out)
+        """Batches of the table; listed once per instance, then kept up to date
+        by this instance's own writes (one writer at a time)."""
+        if self._known is None:
+            out = []
+            for n in fs.list_names(self.spark, self.root):
+                m = _BATCH.match(n)
+                if m:
+                    out.append((int(m.group(1)), m.group(2), f"{self.root}/{n}"))
+            self._known = sorted(out)
+        return list(self._known)
 
     def read(self) -> DataFrame:
         """The table: per key, the row of the latest batch holding it."""
@@ -66,7 +71,9 @@ class UpsertTable:
         staging = f"{self.root}/_staging-{uuid.uuid4().hex}"
         try:
             rows.select(*self.columns).withColumn("_seq", F.lit(seq).cast("bigint")).write.parquet(staging)
-            fs.rename(self.spark, staging, f"{self.root}/b{seq:010d}-{label}")
+            target = f"{self.root}/b{seq:010d}-{label}"
+            fs.rename(self.spark, staging, target)
+            self._known = batches + [(seq, label, target)]
         finally:
             fs.remove_created(self.spark, staging)
         return seq
