@@ -4,7 +4,6 @@ messages with partition, offset, broker time, key and CSV payload)."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from kiln.session import read_table, use_utc
 from kiln.streaming import transactions, windows
