@@ -192,7 +192,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, id_column
     candidates = members.join(buckets, ["band", "value"]).where("rep != low").select(F.col("rep").alias("a"), F.col("low").alias("b"))
     families = stored(components(candidates).withColumnsRenamed({"node": "doc_id", "component": "family"}), "families")
 
-    sets = texts.join(families, "doc_id").mapInArrow(_shingle_sets(size), "doc_id long, family long, shingles binary")
+    sets = texts.join(families.hint("merge"), "doc_id").mapInArrow(_shingle_sets(size), "doc_id long, family long, shingles binary")
     blocks = families.groupBy("family").agg(F.ceil(F.count("*") / F.lit(BLOCK)).cast("int").alias("blocks"))
     placed = stored(sets, "sets").join(blocks, "family").withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))
     cells = placed.select("family", "block", "doc_id", "shingles", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")).select(
