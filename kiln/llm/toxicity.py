@@ -151,6 +151,21 @@ def find_passages(docs: DataFrame, model: Model, id_column: str = "doc_id", text
     return arrays.columns(docs, id_column, text_column).mapInArrow(_scan(model), _SCANNED)
 
 
+def drop_toxic(docs: DataFrame, model: Model, text_column: str = "text") -> DataFrame:
+    """The rows of ``docs``, all columns, whose text scores under 0.5."""
+    place = docs.columns.index(text_column)
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        scan = _scan(model)
+        for batch in batches:
+            texts = pa.RecordBatch.from_arrays([pa.nulls(batch.num_rows, pa.int64()), batch.column(place)], ["doc_id", "text"])
+            for rows in scan([texts]):
+                yield batch.slice(0, rows.num_rows).filter(pa.array(rows.column(3).to_numpy() < 0.5))
+                batch = batch.slice(rows.num_rows)
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def _law(scores: np.ndarray, n_words: np.ndarray) -> tuple[float, float]:
     """Decay and rate of P(best > x) = 1 - exp(-rate * words * e^(-decay * x)) on clean texts."""
     high = scores[scores > 0]
