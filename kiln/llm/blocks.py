@@ -78,9 +78,18 @@ def pack(docs: DataFrame, mark: Column, id_column: str = "doc_id", text_column:
 
 
 def shards_of(keys: np.ndarray, n_shards: int) -> tuple[np.ndarray, np.ndarray]:
-    """An order that sorts keys by shard and keeps their order within, and the bounds of the shards in it."""
+    """An order that sorts keys by shard and keeps their order within, and the shards in that order."""
     shard = ((keys >> np.uint64(40)) % np.uint64(n_shards)).astype(np.int64)
-    return np.argsort(shard, kind="stable"), np.concatenate([[0], np.cumsum(np.bincount(shard, minlength=n_shards))])
+    order = np.argsort(shard, kind="stable")
+    return order, shard[order]
+
+
+def by_shard(*shards: np.ndarray) -> Iterator[tuple[int, list[slice]]]:
+    """Each shard in use, and where its keys lie in every list; the others get no message."""
+    used = np.unique(np.concatenate(shards))
+    cuts = [(np.searchsorted(x, used).tolist(), np.searchsorted(x, used, "right").tolist()) for x in shards]
+    for k, shard in enumerate(used.tolist()):
+        yield shard, [slice(low[k], high[k]) for low, high in cuts]
 
 
 def message(rows: list[tuple[int, int, list[bytes]]]) -> pa.RecordBatch:

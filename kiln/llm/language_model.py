@@ -73,11 +73,10 @@ def _send(n_shards: int):
         for keys, width in ((tokens, None), (_pairs(tokens, before), PAIR_BYTES)):
             distinct, place = np.unique(keys, return_inverse=True)
             counts = np.bincount(place[learning], minlength=len(distinct))
-            order, cuts = blocks.shards_of(distinct, n_shards)
-            parts.append((distinct[order], counts[order], cuts, width))
-        for shard in range(n_shards):
-            yield shard, number, [x for keys, counts, cuts, width in parts for at in [slice(cuts[shard], cuts[shard + 1])]
-                                  for x in (blocks.freeze(keys[at], width), *_small(counts[at]))]
+            order, shards = blocks.shards_of(distinct, n_shards)
+            parts.append((distinct[order], counts[order], width, shards))
+        for shard, places in blocks.by_shard(*(p[3] for p in parts)):
+            yield shard, number, [x for (keys, counts, width, _), at in zip(parts, places) for x in (blocks.freeze(keys[at], width), *_small(counts[at]))]
     return run
 
 
@@ -110,7 +109,7 @@ def _score(n_shards: int, seen: int, n: int, once: int, twice: int):
             distinct, place = np.unique(keys, return_inverse=True)
             order, _ = blocks.shards_of(distinct, n_shards)
             total = np.empty(len(distinct), np.int64)
-            total[order] = np.concatenate([_large(*answers[shard][at : at + 2]) for shard in range(n_shards)])
+            total[order] = np.concatenate([_large(*answers[shard][at : at + 2]) for shard in sorted(answers)])
             counts.append(total[place])
         own, pair = counts
         state = np.roll(own, 1)

@@ -12,6 +12,7 @@ finds secrets under names and in forms that the patterns lack.
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterable, Iterator
 from itertools import pairwise
@@ -77,18 +78,21 @@ def chains(text: str) -> list[list[tuple[int, int, tuple[str, ...]]]]:
 Weights = dict[str, list[float]]
 
 
+def _potentials(chain: list[tuple], weights: Weights) -> tuple[list[list[float]], list[list[float]]]:
+    """Scores of each token's tags, and of each tag after another; inside never follows outside."""
+    own = [[sum(weights[f][k] for f in features if f in weights) for k in range(3)] for _, _, features in chain]
+    steps = [list(weights.get(f"after:{k}", [0.0] * 3)) for k in range(3)]
+    steps[OUTSIDE][INSIDE] = -1e9
+    return own, steps
+
+
 def viterbi(chain: list[tuple], weights: Weights) -> list[int]:
-    """The best tags of a chain; inside may only follow begin or inside."""
-    steps = [weights.get(f"after:{k}", [0.0] * 3) for k in range(3)]
+    """The likeliest tags of a chain, which begins after an outside."""
+    own, steps = _potentials(chain, weights)
     best, back = [0.0, -1e18, -1e18], []
-    for _, _, features in chain:
-        own = [sum(weights[f][k] for f in features if f in weights) for k in range(3)]
-        score, come = [], []
-        for k in range(3):
-            options = [best[j] + steps[j][k] - (1e18 if k == INSIDE and j == OUTSIDE else 0) for j in range(3)]
-            come.append(max(range(3), key=options.__getitem__))
-            score.append(options[come[-1]] + own[k])
-        best = score
+    for scores in own:
+        come = [max(range(3), key=lambda j: best[j] + steps[j][k]) for k in range(3)]
+        best = [best[j] + steps[j][k] + scores[k] for k, j in enumerate(come)]
         back.append(come)
     tags = [max(range(3), key=best.__getitem__)]
     for come in reversed(back[1:]):
@@ -96,31 +100,53 @@ def viterbi(chain: list[tuple], weights: Weights) -> list[int]:
     return tags[::-1]
 
 
+def _pair_chances(chain: list[tuple], weights: Weights) -> list[list[list[float]]]:
+    """For each token the chance of every (tag before, tag), by the forward and backward sums."""
+    own, steps = _potentials(chain, weights)
+    moves = []
+    for scores in own:
+        top = max(scores)
+        moves.append([[math.exp(min(steps[j][k], 30.0) + scores[k] - top) for k in range(3)] for j in range(3)])
+    ahead = [[1.0, 0.0, 0.0]]
+    for move in moves:
+        sums = [sum(ahead[-1][j] * move[j][k] for j in range(3)) for k in range(3)]
+        ahead.append([x / sum(sums) for x in sums])
+    behind = [1.0] * 3
+    chances = []
+    for move, before in zip(reversed(moves), reversed(ahead[:-1])):
+        both = [[before[j] * move[j][k] * behind[k] for k in range(3)] for j in range(3)]
+        total = sum(map(sum, both))
+        chances.append([[x / total for x in row] for row in both])
+        sums = [sum(move[j][k] * behind[k] for k in range(3)) for j in range(3)]
+        behind = [x / max(sums) for x in sums]
+    return chances[::-1]
+
+
+def _tags(chain: list[tuple], spans: list[tuple[int, int, int]]) -> list[int]:
+    """What the pattern matches make of a chain: the first token of a match begins it."""
+    tags, last = [], None
+    for start, end, _ in chain:
+        span = next((s for s in spans if s[0] < end and start < s[2]), None)
+        tags.append(OUTSIDE if span is None else INSIDE if span == last else BEGIN)
+        last = span
+    return tags
+
+
 def train(texts: list[str]) -> Weights:
-    """Averaged weights after ``PASSES`` passes of structured updates over pattern matches."""
-    examples = []
-    for text in texts:
-        spans = pattern_spans(text)
-        for chain in chains(text):
-            tags = []
-            for start, end, _ in chain:
-                inside = next((s for s in spans if s[0] < end and start < s[2]), None)
-                tags.append(OUTSIDE if inside is None else INSIDE if tags and start > inside[0] and tags[-1] != OUTSIDE and chain[len(tags) - 1][0] >= inside[0] else BEGIN)
-            examples.append((chain, tags))
-    weights: dict[str, list[float]] = {}
-    total: dict[str, list[float]] = {}
-    steps = 1
-    for _ in range(PASSES):
+    """Weights that make the tags of the pattern matches likely: ``PASSES`` passes of gradient steps."""
+    examples = [(chain, _tags(chain, spans)) for text in texts for spans in [pattern_spans(text)] for chain in chains(text)]
+    weights: Weights = {}
+    for number in range(PASSES):
+        rate = 0.5 / (1 + number)
         for chain, tags in examples:
-            steps += 1
-            if (guess := viterbi(chain, weights)) == tags:
-                continue
-            for path, sign in ((tags, 1.0), (guess, -1.0)):
-                for before, tag, (_, _, features) in zip([OUTSIDE, *path], path, chain):
-                    for f in (*features, f"after:{before}"):
-                        weights.setdefault(f, [0.0] * 3)[tag] += sign
-                        total.setdefault(f, [0.0] * 3)[tag] += sign * steps
-    return {f: [w - t / steps for w, t in zip(weights[f], total[f])] for f in weights}
+            for before, tag, pairs, (_, _, features) in zip([OUTSIDE, *tags], tags, _pair_chances(chain, weights), chain):
+                for k in range(3):
+                    gain = rate * ((k == tag) - sum(pairs[j][k] for j in range(3)))
+                    for f in features:
+                        weights.setdefault(f, [0.0] * 3)[k] += gain
+                    for j in range(3):
+                        weights.setdefault(f"after:{j}", [0.0] * 3)[k] += rate * ((j == before and k == tag) - pairs[j][k])
+    return weights
 
 
 def secret_spans(text: str, weights: Weights) -> list[tuple[int, int, int]]:
