@@ -6,6 +6,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def from_uri(path: Column) -> Column:
+    """The path as the file system names it; Spark's ``_metadata.file_path`` encodes it once."""
+    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+
+
 def parent_dir(path: Column) -> Column:
     """The path up to (not including) its last '/'."""
     return F.regexp_extract(path, r"^(.*)/[^/]*$", 1)
@@ -25,7 +30,7 @@ def is_below(path: Column, root: Column | str) -> Column:
 def relative_to(path: Column, root: str) -> Column:
     """The part of ``path`` below ``root`` without a leading '/', '' for the root."""
     root = root.rstrip("/")
-    return F.when(F.lit(root) == path, F.lit("")).otherwise(F.substring(path, len(root) + 2, 1 << 30))
+    return F.when(F.lit(root) == path, F.lit("")).otherwise(F.substr(path, F.lit(len(root) + 2)))
 
 
 def rebase(path: Column, src_root: str, dest_root: str) -> Column:

@@ -25,6 +25,8 @@ class BucketedTable:
     def __init__(self, spark: SparkSession, root: str, key: str, schema: str, buckets: int = 64):
         self.spark, self.root, self.key, self.schema, self.buckets = spark, root.rstrip("/"), key, schema, buckets
         self.manifests = VersionedTable(spark, f"{self.root}/manifests")
+        if (stored := self.side("layout", "buckets int")) is not None:  # an existing table keeps its layout
+            self.buckets = stored.first()["buckets"]
 
     def bucket_of(self, key_col: F.Column) -> F.Column:
         return F.pmod(F.xxhash64(key_col), F.lit(self.buckets)).cast("int")
@@ -61,4 +63,4 @@ class BucketedTable:
                 else:
                     entries.pop(b, None)
         table = self.spark.createDataFrame(sorted(entries.items()), "bucket int, location string")
-        return self.manifests.commit({"buckets": table, **sides})
+        return self.manifests.commit({"buckets": table, "layout": self.spark.createDataFrame([(self.buckets,)], "buckets int"), **sides})

@@ -26,8 +26,7 @@ def read_log_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame
 def write_single_tsv(df: DataFrame, columns: Sequence[str], path: str, order_by: Sequence[str]) -> str:
     """Write ``columns`` of ``df`` as exactly one tab-separated text file at ``path``.
 
-    Rows are sorted in parallel, then one task streams the sorted partitions in
-    order into the file.  The file is written to a staging folder beside the
+    Rows are sorted and numbered in parallel; one task then writes them by number.  The file is written to a staging folder beside the
     target and renamed into place, so a failed job leaves no output.  An
     existing ``path`` is refused.  Returns ``path``.
     """
@@ -37,7 +36,8 @@ def write_single_tsv(df: DataFrame, columns: Sequence[str], path: str, order_by:
     staging = f"{path.rstrip('/')}.staging-{uuid.uuid4().hex[:12]}"
     line = F.concat_ws("\t", *[F.col(c).cast("string") for c in columns]).alias("value")
     try:
-        df.orderBy(*order_by).select(line).coalesce(1).write.mode("errorifexists").text(staging)
+        ordered = df.orderBy(*order_by).select(line, F.monotonically_increasing_id().alias("_at"))
+        ordered.repartition(1).sortWithinPartitions("_at").select("value").write.mode("errorifexists").text(staging)
         fs.rename(spark, staging, path)
     finally:
         fs.remove_created(spark, staging)
@@ -50,4 +50,15 @@ def overwrite_directory(df: DataFrame, path: str, fmt: str = "csv", **options: s
     ``fmt`` is any Spark file format; for delimited text use ``csv`` with a
     ``sep`` option.  The query must not read from ``path`` itself.
     """
-    df.write.mode("overwrite").format(fmt).options(**options).save(path)
+    df.write.mode("overwrite").format(fmt).options(**_exact(fmt, options)).save(path)
+
+
+def read_directory(spark: SparkSession, path: str, schema: str, fmt: str = "csv", **options: str) -> DataFrame:
+    """What ``overwrite_directory`` wrote with the same ``fmt`` and ``options``."""
+    return spark.read.schema(schema).format(fmt).options(**_exact(fmt, options)).load(path)
+
+
+def _exact(fmt: str, options: dict[str, str]) -> dict[str, str]:
+    """Delimited text keeps spaces at the ends of values and tells null from empty."""
+    kept = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "nullValue": "\\N"}
+    return kept | options if fmt == "csv" else options

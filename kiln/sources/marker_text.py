@@ -55,6 +55,6 @@ def read_marker_lines(spark: SparkSession, root: str) -> DataFrame:
     """
     base = fs.qualify(spark, root).rstrip("/") + "/"
     lines = read_numbered_lines(spark, root, recursive=True)
-    rel = F.when(F.col("path").startswith(base), F.substring(F.col("path"), len(base) + 1, 1 << 30)) \
+    rel = F.when(F.col("path").startswith(base), F.substr(F.col("path"), F.lit(len(base) + 1))) \
         .otherwise(F.col("path"))
     return lines.select(rel.alias("path"), "line_no", strip_markers(F.col("value")).alias("value"))

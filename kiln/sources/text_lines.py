@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from kiln.functions.paths import from_uri
+
 
 def read_numbered_lines(spark: SparkSession, paths: str | Sequence[str], line_sep: str | None = None,
                         recursive: bool = False) -> DataFrame:
@@ -28,7 +30,7 @@ def read_numbered_lines(spark: SparkSession, paths: str | Sequence[str], line_se
     if line_sep is not None:
         reader = reader.option("lineSep", line_sep)
     raw = reader.load(paths).select(
-        F.col("_metadata.file_path").alias("path"),
+        from_uri(F.col("_metadata.file_path")).alias("path"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("mid"),
         "value")

@@ -14,7 +14,8 @@ replays) and each micro-batch is processed with ``foreachBatch``:
    into the sink, and leave the state.
 
 Because watermarks are assigned per message in arrival order, the result does
-not depend on how the stream is cut into micro-batches.  The state (open
+not depend on how the stream is cut into micro-batches, as long as batches
+come in order of arrival time.  The state (open
 windows, maximum event time, last batch id) is a versioned table under the
 checkpoint folder, switched atomically after the sink write, so a restart
 replays at most the last batch and the keyed sink absorbs the replay.
@@ -22,12 +23,15 @@ replays at most the last batch and the keyed sink absorbs the replay.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kiln.sources import fs
 from kiln.sources.versioned import VersionedTable
 from kiln.streaming import transactions, windows
-from kiln.streaming.sink import UpsertTable
+from kiln.streaming.sink import DatabaseTable, UpsertTable
 
 REPORT_SCHEMA = "account_id bigint, log_ts timestamp, amount bigint"
 OPEN_SCHEMA = "account_id bigint, window_start_us bigint, total bigint, n_amount bigint"
@@ -53,7 +57,7 @@ def file_messages(spark: SparkSession, path: str, files_per_batch: int = 1) -> D
 
 
 class SpendReport:
-    def __init__(self, spark: SparkSession, state_root: str, sink: UpsertTable, on_error: str = "fail",
+    def __init__(self, spark: SparkSession, state_root: str, sink: UpsertTable | DatabaseTable, on_error: str = "fail",
                  quarantine_path: str | None = None):
         if on_error not in ("fail", "quarantine"):
             raise ValueError("on_error must be 'fail' or 'quarantine'")
@@ -80,8 +84,7 @@ class SpendReport:
         else:
             txns = transactions.valid_transactions(messages)
             if self.quarantine_path:
-                transactions.parse_errors(messages).withColumn("batch_id", F.lit(batch_id)) \
-                    .write.mode("append").parquet(self.quarantine_path)
+                self._set_aside(messages, batch_id)
         txns = txns.cache()
         batch_max = txns.agg(F.max(F.unix_micros("transaction_time"))).first()[0]
         carry_col = F.lit(carried).cast("long") if carried is not None else None
@@ -105,23 +108,40 @@ class SpendReport:
         merged.unpersist()
         txns.unpersist()
 
-    def flush(self) -> None:
-        """End of input: close and emit every remaining window."""
-        last_batch, carried = self._meta()
-        if last_batch is None:
+    def _set_aside(self, messages: DataFrame, batch_id: int) -> None:
+        """Malformed messages in a folder of their batch, which a replay finds and leaves."""
+        target = f"{self.quarantine_path.rstrip('/')}/batch_id={batch_id}"
+        if fs.exists(self.spark, target):
             return
-        rest = self._open()
-        self.sink.upsert(windows.finish_windows(rest), batch_id=f"final-after-{last_batch}")
-        meta = self.spark.createDataFrame([(last_batch, carried)], META_SCHEMA)
-        self.state.commit({"open": self.spark.createDataFrame([], OPEN_SCHEMA), "meta": meta})
+        staging = f"{self.quarantine_path.rstrip('/')}/_staging-{uuid.uuid4().hex}"
+        try:
+            transactions.parse_errors(messages).write.parquet(staging)
+            fs.rename(self.spark, staging, target)
+        finally:
+            fs.remove_created(self.spark, staging)
 
+    def flush(self) -> None:
+        """End of input for now: emit every open window.
 
-def run_spend_report(spark: SparkSession, messages: DataFrame, checkpoint: str, sink_root: str,
+        The windows stay in the state, so messages of a later run add to them
+        and replace what was emitted here.
+        """
+        last_batch, _ = self._meta()
+        if last_batch is not None:
+            self.sink.upsert(windows.finish_windows(self._open()), batch_id=f"final-after-{last_batch}")
+
+
+def run_spend_report(spark: SparkSession, messages: DataFrame, checkpoint: str, sink: str | UpsertTable | DatabaseTable,
                      on_error: str = "fail", quarantine_path: str | None = None,
-                     finish: bool = True) -> UpsertTable:
+                     finish: bool = True) -> UpsertTable | DatabaseTable:
     """Run the report over everything available in ``messages`` (a streaming
-    DataFrame of topic messages) and, with ``finish``, close all windows."""
-    sink = UpsertTable(spark, sink_root, ["account_id", "log_ts"], REPORT_SCHEMA)
+    DataFrame of topic messages) and, with ``finish``, emit the open windows too.
+
+    ``sink`` is a folder for a keyed Parquet table, or any target with
+    ``upsert(rows, batch_id)``, such as a ``DatabaseTable``.
+    """
+    if isinstance(sink, str):
+        sink = UpsertTable(spark, sink, ["account_id", "log_ts"], REPORT_SCHEMA)
     job = SpendReport(spark, f"{checkpoint.rstrip('/')}/windows", sink, on_error, quarantine_path)
     query = messages.writeStream.foreachBatch(job.process_batch) \
         .option("checkpointLocation", f"{checkpoint.rstrip('/')}/source") \

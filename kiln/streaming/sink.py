@@ -17,6 +17,7 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,6 +51,8 @@ class UpsertTable:
         batches = self._batches()
         if not batches:
             return self.spark.createDataFrame([], self.schema)
+        base = max((k for k, (_, label, _) in enumerate(batches) if label.startswith("consolidated-")), default=0)
+        batches = batches[base:]
         data = self.spark.read.schema(f"{self.schema}, _seq bigint").parquet(*[p for _, _, p in batches])
         latest = F.max_by(F.struct(*[c for c in self.columns if c not in self.keys]), "_seq")
         resolved = data.groupBy(*self.keys).agg(latest.alias("_row"))
@@ -79,12 +82,25 @@ class UpsertTable:
         return seq
 
     def consolidate(self) -> int | None:
-        """Write the resolved table as one new batch; later reads scan it first."""
+        """Write the resolved table as one new batch; later reads begin with it."""
         if not self._batches():
             return None
         return self.upsert(self.read(), batch_id=f"consolidated-{uuid.uuid4().hex[:8]}")
 
 
+@dataclass(frozen=True)
+class DatabaseTable:
+    """A keyed database table as the target of a stream; replays write the same rows again."""
+
+    url: str
+    table: str
+    keys: Sequence[str]
+    properties: dict[str, str]
+
+    def upsert(self, rows: DataFrame, batch_id: str | None = None) -> None:
+        jdbc_upsert(rows, self.url, self.table, self.keys, self.properties)
+
+
 def jdbc_upsert(rows: DataFrame, url: str, table: str, keys: Sequence[str], properties: dict[str, str]) -> None:
     """Upsert ``rows`` into a database table keyed by ``keys``.
 

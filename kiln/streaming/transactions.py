@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from kiln.functions.numbers import PLAIN_SIGNED_INTEGER, strict_long
 
 # One CSV field: a double-quoted field with "" as an escaped quote, or unquoted text without commas or quotes.
-_FIELD = r'("(?:[^"]|"")*"|[^,"]*)'
+# Possessive repeats keep the matcher from recursing once per character.
+_FIELD = r'("(?:[^"]++|"")*+"|[^,"]*+)'
 PAYLOAD = rf"\A{_FIELD},{_FIELD},{_FIELD}\z"
 TIME_TEXT = r"\A([0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2})(?:\.([0-9]{1,3}))?\z"
 
@@ -24,19 +25,10 @@ TXN_COLUMNS = ("topic_partition", "msg_offset", "broker_ts", "account_id", "amou
 
 
 def _unquote(field: Column) -> Column:
-    inner = F.regexp_replace(F.substring(field, 2, 1 << 30), r'"$', "")
+    inner = F.regexp_replace(F.substr(field, F.lit(2)), r'"$', "")
     return F.when(field.startswith('"'), F.regexp_replace(inner, '""', '"')).otherwise(field)
 
 
-def parse_utc_time(text: Column) -> Column:
-    """``yyyy-MM-dd HH:mm:ss[.f{1,3}]`` read as UTC, or null when not a real time."""
-    whole = F.regexp_extract(text, TIME_TEXT, 1)
-    frac = F.regexp_extract(text, TIME_TEXT, 2)
-    base = F.try_to_timestamp(F.concat(whole, F.lit(" +0000")), F.lit("yyyy-MM-dd HH:mm:ss Z"))
-    micros = F.when(frac == "", F.lit(0)).otherwise(F.rpad(frac, 6, "0").cast("long"))
-    return F.when(text.rlike(TIME_TEXT) & base.isNotNull(), F.timestamp_micros(F.unix_micros(base) + micros))
-
-
 def classify_messages(messages: DataFrame) -> DataFrame:
     """Messages with their parsed payload in struct column ``p``
     (``valid, account_id, amount, transaction_time``).
