@@ -146,3 +146,13 @@ def test_a_second_run_adds_to_open_windows(spark, tmp_dir):
         run_spend_report(spark, stream, f"{tmp_dir}/checkpoint", target, on_error="quarantine", quarantine_path=f"{tmp_dir}/bad")
     assert set(target.rows.values()) == {20} and len(target.rows) == 5
     assert spark.read.parquet(f"{tmp_dir}/bad").count() == 2
+
+
+def test_searches_want_all_words_and_keep_every_version(spark, tables_dir):
+    counts = spark.createDataFrame([("a", 1, 2), ("a", 2, 1), ("b", 2, 4), ("b", 3, 9), ("a", 4, 4), ("b", 4, 1)], "word string, doc_id long, tf long")
+    searches = spark.createDataFrame([(1, ["b", "a", "b"]), (2, ["a", "zzz"]), (3, ["a"])], "search_no int, words array<string>")
+    found = index.search(index.inverted_index(counts), searches, 2).orderBy("search_no", "position").collect()
+    assert [tuple(r) for r in found] == [(1, 1, 2, 5), (1, 2, 4, 5), (3, 1, 4, 4), (3, 2, 1, 2)]
+    newest = cells.cell_versions(spark, tables_dir).where("version_no = 1").select(*cells.ops.CELL_COLUMNS)
+    applied = cells.apply_cell_mutations(spark, tables_dir).select(*cells.ops.CELL_COLUMNS)
+    assert newest.exceptAll(applied).isEmpty() and applied.exceptAll(newest).isEmpty()
