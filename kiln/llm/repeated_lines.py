@@ -4,8 +4,8 @@ Line hashes are winnowed: the least hash of every window of ``WINDOW`` lines is
 fingerprint, so two equal runs of that length always share one.  Places that
 share a fingerprint are joined, and the windows around them are compared whole;
 overlapping windows extend a match both ways to the full run.  The first place,
-by document id and line, keeps its lines; later ones lose them.  A long line is
-a window of its own.
+by document id and line, keeps its lines; later ones lose them.  Fewer lines form
+a window too if they are long, so a passage counts however it is broken up.
 """
 
 from __future__ import annotations
@@ -19,8 +19,8 @@ from kiln.session import read_table
 WINDOW = 3
 #: A window counts if its lines have this many characters together.
 LEAST_CHARS = 100
-#: A line of this many characters is a window of its own.
-LONG_LINE = 250
+#: Fewer than ``WINDOW`` lines are a window if they have this many characters (some 40 words).
+LONG_CHARS = 200
 
 
 def _windows(hashes: str, chars: str, size: int, least: int) -> Column:
@@ -40,7 +40,8 @@ def repeated_runs(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     lines = docs.where(F.col(id_column).isNotNull() & (F.length(text_column) >= LEAST_CHARS)).select(
         F.col(id_column).cast("long").alias("doc_id"), F.xxhash64(text_column).alias("text_key"), F.split(text_column, "\n", -1).alias("split"),
     ).select("doc_id", "text_key", F.transform("split", lambda x: F.xxhash64(x)).alias("hashes"), F.transform("split", lambda x: F.length(x)).alias("chars"))
-    found = lines.select("doc_id", "text_key", F.inline(F.concat(_windows("hashes", "chars", WINDOW, LEAST_CHARS), _windows("hashes", "chars", 1, LONG_LINE))))
+    every = [_windows("hashes", "chars", size, LEAST_CHARS if size == WINDOW else LONG_CHARS) for size in range(1, WINDOW + 1)]
+    found = lines.select("doc_id", "text_key", F.inline(F.concat(*every)))
     least = F.array_min("part")
     windows = stored(found.select(
         "doc_id", "text_key", "line", "lines", least.alias("fingerprint"), (F.col("line") + F.array_position("part", least).cast("int") - 1).alias("at"),
