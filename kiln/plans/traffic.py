@@ -108,6 +108,13 @@ def flow_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parse_report(read_report(spark, out))
 
 
+def flow_report_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The lines that the report job leaves out, with their reasons, as it stored them."""
+    root = scratch_dir(spark, "flow-report")
+    run_flow_report(spark, _log(spark, tables_dir), f"{root}/report", mode="drop", quarantine_path=f"{root}/quarantine")
+    return spark.read.parquet(f"{root}/quarantine")
+
+
 def merge_log_files(spark: SparkSession, store_root: str, lines: DataFrame,
                     line_id=flows.LINE_ID) -> int:
     """Add the traffic of new log files into the totals kept at ``store_root``.
