@@ -14,8 +14,9 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_left
 from collections.abc import Iterable, Iterator
-from itertools import pairwise
+from itertools import accumulate, pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -158,7 +159,8 @@ def secret_spans(text: str, weights: Weights) -> list[tuple[int, int, int]]:
                 tagged.append([start, end])
             elif tag == INSIDE:
                 tagged[-1][1] = end
-    return sorted(spans + [(a, len(PATTERNS), b) for a, b in tagged if not any(s < b and a < e for s, _, e in spans)])
+    starts, reach = [s for s, _, _ in spans], [0, *accumulate((e for _, _, e in spans), max)]
+    return sorted(spans + [(a, len(PATTERNS), b) for a, b in tagged if reach[bisect_left(starts, b)] <= a])
 
 
 def learn(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> Weights:
