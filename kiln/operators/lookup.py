@@ -18,21 +18,17 @@ def check_unique(dim: DataFrame, key: str) -> None:
 
 
 def lookup_names(requests: DataFrame, dim: DataFrame, key: str = "student_id", value: str = "name",
-                 broadcast_dim: bool = False, check: bool = True) -> DataFrame:
+                 check: bool = True) -> DataFrame:
     """Every request row with the dimension's value for its key, null on a miss.
 
-    One output row per request.  By default the join strategy is left to the
-    optimizer: adaptive execution turns it into a broadcast join when the
-    dimension's measured size is below the broadcast threshold, and splits a
-    hot request key when the join stays a shuffle join.  ``broadcast_dim``
-    forces a broadcast for callers that know the dimension is small.
+    One output row per request.  The join strategy is left to the optimizer:
+    adaptive execution turns it into a broadcast join when the dimension's
+    measured size is below the broadcast threshold, and splits a hot request
+    key when the join stays a shuffle join.
     """
     if check:
         check_unique(dim, key)
-    side = dim.select(key, value)
-    if broadcast_dim:
-        side = F.broadcast(side)
-    return requests.join(side, key, "left").select(*requests.columns, value)
+    return requests.join(dim.select(key, value), key, "left").select(*requests.columns, value)
 
 
 def lookup_misses(requests: DataFrame, dim: DataFrame, key: str = "student_id") -> DataFrame:

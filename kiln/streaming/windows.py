@@ -15,7 +15,8 @@ HOUR_US = 3_600_000_000
 WINDOW_HOURS = 5
 WATERMARK_DELAY_US = 5_000_000
 ARRIVAL_ORDER = ("broker_ts", "topic_partition", "msg_offset")
-BUCKET_US = 60_000_000
+SECOND_US = 1_000_000
+MINUTE_US = 60_000_000
 
 
 def integer_average(total: Column, count: Column) -> Column:
@@ -24,10 +25,15 @@ def integer_average(total: Column, count: Column) -> Column:
 
 
 def sliding_avg(txns: DataFrame, size_hours: int = WINDOW_HOURS, slide_hours: int = 1) -> DataFrame:
-    """Integer average amount per account and sliding window (no lateness)."""
-    w = F.window("transaction_time", f"{size_hours} hours", f"{slide_hours} hours")
-    agg = txns.groupBy("account_id", w.alias("w")).agg(F.sum("amount").alias("_total"),
-                                                       F.count("amount").alias("_n"))
+    """Integer average amount per account and sliding window (no lateness).
+
+    ``size_hours`` is a multiple of ``slide_hours``.
+    """
+    # Summed per slide first: only these sums are copied into every window they fall in.
+    slide = F.window("transaction_time", f"{slide_hours} hours")["start"]
+    sums = txns.groupBy("account_id", slide.alias("_slide")).agg(F.sum("amount").alias("_total"), F.count("amount").alias("_n"))
+    w = F.window("_slide", f"{size_hours} hours", f"{slide_hours} hours")
+    agg = sums.groupBy("account_id", w.alias("w")).agg(F.sum("_total").alias("_total"), F.sum("_n").alias("_n"))
     return agg.select("account_id", F.col("w.start").alias("log_ts"),
                       integer_average(F.col("_total"), F.col("_n")).alias("amount"))
 
@@ -41,23 +47,27 @@ def hourly_totals(txns: DataFrame) -> DataFrame:
 
 
 def with_watermark_before(txns: DataFrame, carried_max: Column | None = None,
-                          bucket_us: int = BUCKET_US, delay_us: int = WATERMARK_DELAY_US) -> DataFrame:
+                          delay_us: int = WATERMARK_DELAY_US) -> DataFrame:
     """Add ``wm_us``: the greatest event time (microseconds) of the messages that
     arrived strictly before each message, minus ``delay_us`` (null for none).
 
     Arrival order is (broker_ts, topic_partition, msg_offset).  The running
-    maximum is computed in two parallel parts: a prefix maximum over arrival
-    time buckets (one small row per bucket), and a running maximum inside each
-    bucket.  ``carried_max`` is the maximum of earlier input (micro-batches).
+    maximum has three parts: over earlier minutes (one small row each), over
+    earlier seconds of the minute, and over earlier messages of the second, so no
+    task sorts more than a second's messages at once.  ``carried_max`` is the
+    maximum of earlier input (micro-batches).
     """
-    bucket = F.floor(F.unix_micros("broker_ts") / F.lit(bucket_us))
+    bucket = F.floor(F.unix_micros("broker_ts") / F.lit(SECOND_US))
     ev = F.unix_micros("transaction_time")
     t = txns.withColumn("_bucket", bucket).withColumn("_ev", ev)
-    per_bucket = t.groupBy("_bucket").agg(F.max("_ev").alias("_bmax"))
-    earlier = per_bucket.withColumn(
-        "_prev", F.max("_bmax").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)))
+    seconds = t.groupBy("_bucket").agg(F.max("_ev").alias("_most")) \
+        .withColumn("_minute", F.floor(F.col("_bucket") * SECOND_US / F.lit(MINUTE_US)))
+    before = lambda w: F.max("_most").over(w.rowsBetween(Window.unboundedPreceding, -1))
+    minutes = seconds.groupBy("_minute").agg(F.max("_most").alias("_most")).select("_minute", before(Window.orderBy("_minute")).alias("_past"))
+    earlier = seconds.withColumn("_prev", before(Window.partitionBy("_minute").orderBy("_bucket"))) \
+        .join(minutes, "_minute").select("_bucket", F.greatest("_prev", "_past").alias("_prev"))
     inside = Window.partitionBy("_bucket").orderBy(*ARRIVAL_ORDER).rowsBetween(Window.unboundedPreceding, -1)
-    t = t.withColumn("_within", F.max("_ev").over(inside)).join(earlier.select("_bucket", "_prev"), "_bucket")
+    t = t.withColumn("_within", F.max("_ev").over(inside)).join(earlier, "_bucket")
     parts = [F.col("_prev"), F.col("_within")] + ([carried_max] if carried_max is not None else [])
     return t.withColumn("wm_us", F.greatest(*parts) - F.lit(delay_us)).drop("_bucket", "_prev", "_within", "_ev")
 

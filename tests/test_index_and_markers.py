@@ -63,10 +63,18 @@ def test_merge_replaces_reindexed_documents(spark):
     new = corpus(spark, [("2.txt", "c d"), ("3.txt", "a")])
     def tf(f):
         return index.term_frequency(index.words_of(index.corpus_lines(f)))
-    merged = index.merge_postings(index.inverted_index(tf(old)), tf(new))
+    merged = index.merge_postings(index.posting_blocks(tf(old)), tf(new))
     again = index.merge_postings(merged, tf(new))
     expected = {"a": [(1, 1), (3, 1)], "b": [(1, 1)], "c": [(2, 1)], "d": [(2, 1)], "z": [(1, 1)]}
-    assert postings(merged) == expected and postings(again) == expected
+    assert postings(index.whole_postings(merged)) == expected and postings(index.whole_postings(again)) == expected
+
+
+def test_stored_rows_of_a_common_word_are_bounded(spark, monkeypatch):
+    monkeypatch.setattr(index, "BLOCK_DOCS", 10)
+    tf = spark.range(95).selectExpr("'the' AS word", "id AS doc_id", "id + 1 AS tf")
+    merged = index.merge_postings(index.posting_blocks(tf), spark.createDataFrame([("the", 42, 7)], tf.schema))
+    assert sorted(len(r["postings"]) for r in merged.collect()) == [5] + [10] * 9
+    assert postings(index.whole_postings(merged)) == {"the": [(i, 7 if i == 42 else i + 1) for i in range(95)]}
 
 
 def test_index_job_reads_files_and_reports_skipped(spark, tmp_dir):
@@ -78,7 +86,7 @@ def test_index_job_reads_files_and_reports_skipped(spark, tmp_dir):
             f.write(text)
     skipped = build_index(spark, src, os.path.join(tmp_dir, "idx"))
     assert sorted(os.path.basename(r["path"]) for r in skipped.collect()) == ["123.txt.bak", "notes_7.md"]
-    assert postings(spark.read.parquet(os.path.join(tmp_dir, "idx"))) == {
+    assert postings(index.whole_postings(spark.read.parquet(os.path.join(tmp_dir, "idx")))) == {
         "Red": [(1, 1)], "fox": [(0, 1), (1, 1)], "fox,": [(2, 1)], "red": [(0, 2), (2, 1)]}
 
 

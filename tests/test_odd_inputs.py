@@ -99,7 +99,7 @@ def test_failed_copy_leaves_no_temporary_file(tmp_dir, monkeypatch):
 
 def test_documents_left_without_words_leave_the_index(spark):
     counts = "word string, doc_id long, tf long"
-    stored = index.inverted_index(spark.createDataFrame([("a", 1, 2), ("a", 2, 1)], counts))
+    stored = index.posting_blocks(spark.createDataFrame([("a", 1, 2), ("a", 2, 1)], counts))
     merged = index.merge_postings(stored, spark.createDataFrame([], counts), spark.createDataFrame([(1,)], "doc_id long"))
     assert [(r["word"], [p["doc_id"] for p in r["postings"]]) for r in merged.collect()] == [("a", [2])]
 
