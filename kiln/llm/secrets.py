@@ -163,12 +163,16 @@ def secret_spans(text: str, weights: Weights) -> list[tuple[int, int, int]]:
     return sorted(spans + [(a, len(PATTERNS), b) for a, b in tagged if reach[bisect_left(starts, b)] <= a])
 
 
-def learn(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> Weights:
-    """Weights from ``SAMPLE`` texts that hold a match, drawn by a hash; none if no text does."""
-    text = F.col(text_column)
-    marked = docs.where(F.length(text) <= SAMPLE_CHARS).where(text.rlike("[0-9a-f]{32}|AKIA[A-Z0-9]{12}|(?i:password|passwd|secret|token|api_?key)[\"']? *[:=]"))
-    rows = marked.orderBy(F.xxhash64(id_column), text).select(text).limit(SAMPLE).collect()
-    return train([r[0] for r in rows])
+def learn(docs: DataFrame, text_column: str = "text") -> Weights:
+    """Weights from ``SAMPLE`` different texts that hold a match, drawn by a hash; none if no text does."""
+    text, draw = F.col(text_column), F.xxhash64(text_column)
+    marked = (F.length(text) <= SAMPLE_CHARS) & text.rlike("[0-9a-f]{32}|AKIA[A-Z0-9]{12}|(?i:password|passwd|secret|token|api_?key)[\"']? *[:=]")
+    # The highest hash that is drawn is found first, so that no text moves but those of the sample.
+    last = docs.where(marked).select(draw.alias("draw")).distinct().orderBy("draw").limit(SAMPLE).agg(F.max("draw")).first()[0]
+    if last is None:
+        return {}
+    rows = docs.where(draw <= last).where(marked).select(draw.alias("draw"), text.alias("text")).distinct().collect()
+    return train([r["text"] for r in sorted(rows)])
 
 
 def find_secrets(docs: DataFrame, weights: Weights, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
