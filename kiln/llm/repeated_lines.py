@@ -1,11 +1,12 @@
 """Deletes runs of lines that repeat an earlier place, with DataFrame functions only.
 
-Line hashes are winnowed: the least hash of every window of ``WINDOW`` lines is a
-fingerprint, so two equal runs of that length always share one.  Places that
-share a fingerprint are joined, and the windows around them are compared whole;
-overlapping windows extend a match both ways to the full run.  The first place,
-by document id and line, keeps its lines; later ones lose them.  Fewer lines form
-a window too if they are long, so a passage counts however it is broken up.
+A run counts by its length as a whole, however it is broken into lines.  From every
+line the shortest run that is long enough is taken, once onwards and once backwards.
+Together these windows cover each longer run, and equal runs have equal windows, so
+a match of windows extends both ways to the full run.  The least line hash of a
+window is its fingerprint (winnowing); windows that share one with another place are
+compared whole.  The first place, by document id and line, keeps its lines; later
+ones lose them.
 """
 
 from __future__ import annotations
@@ -16,20 +17,36 @@ from pyspark.sql import functions as F
 from kiln.llm.stored import stored
 from kiln.session import read_table
 
+#: A run of this many lines counts if they have ``LEAST_CHARS`` characters together.
 WINDOW = 3
-#: A window counts if its lines have this many characters together.
 LEAST_CHARS = 100
-#: Fewer than ``WINDOW`` lines are a window if they have this many characters (some 40 words).
+#: Fewer than ``WINDOW`` lines count if they have this many characters (some 40 words).
 LONG_CHARS = 200
+#: So many lines count whatever they hold; only nearly blank ones get there, and windows stay short.
+MOST_LINES = 200
 
 
-def _windows(hashes: str, chars: str, size: int, least: int) -> Column:
-    """One entry per window of ``size`` lines with ``least`` characters or more."""
-    part = lambda name, i: F.slice(name, i + 1, F.lit(size))
-    every = F.transform(F.sequence(F.lit(0), F.greatest(F.size(hashes) - size, F.lit(0))), lambda i: F.struct(
-        i.cast("int").alias("line"), F.lit(size).alias("lines"), part(hashes, i).alias("part"),
-        F.aggregate(part(chars, i), F.lit(0), lambda a, b: a + b).alias("chars")))
-    return F.filter(every, lambda w: (F.size(w["part"]) == size) & (w["chars"] >= least))
+def _sizes(chars: str) -> Column:
+    """For every line the number of lines in the shortest run from it that counts, or null."""
+    def reach(i: Column, most: int) -> Column:
+        grow = lambda a, c: F.when(a["chars"] >= LEAST_CHARS, a).otherwise(F.struct((a["lines"] + 1).alias("lines"), (a["chars"] + c).alias("chars")))
+        none = F.struct(F.lit(0).alias("lines"), F.lit(0).alias("chars"))
+        return F.aggregate(F.slice(chars, i + 1, F.lit(most)), none, grow, lambda a: F.when((a["chars"] >= LEAST_CHARS) | (a["lines"] == MOST_LINES), a["lines"]))
+
+    def size(c: Column, i: Column) -> Column:
+        two = c + F.get(chars, i + 1)
+        return F.when(c >= LONG_CHARS, 1).when(two >= LONG_CHARS, 2).when(two + F.get(chars, i + 2) >= LEAST_CHARS, WINDOW).when(
+            i + WINDOW < F.size(chars), F.coalesce(reach(i, 4 * WINDOW), reach(i, MOST_LINES)))
+
+    return F.transform(chars, size)
+
+
+def _spans(chars: str, reverse: str) -> Column:
+    """The distinct windows of a text with these line lengths, each as its first line times ``2 * MOST_LINES`` plus its number of lines."""
+    span = lambda line, lines: line.cast("long") * (2 * MOST_LINES) + lines
+    onwards = F.transform(_sizes(chars), lambda n, i: span(i, n))
+    backwards = F.transform(_sizes(reverse), lambda n, i: span(F.size(chars) - i - n, n))
+    return F.array_compact(F.array_union(onwards, backwards))
 
 
 def repeated_runs(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -39,9 +56,11 @@ def repeated_runs(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     """
     lines = docs.where(F.col(id_column).isNotNull() & (F.length(text_column) >= LEAST_CHARS)).select(
         F.col(id_column).cast("long").alias("doc_id"), F.xxhash64(text_column).alias("text_key"), F.split(text_column, "\n", -1).alias("split"),
-    ).select("doc_id", "text_key", F.transform("split", lambda x: F.xxhash64(x)).alias("hashes"), F.transform("split", lambda x: F.length(x)).alias("chars"))
-    every = [_windows("hashes", "chars", size, LEAST_CHARS if size == WINDOW else LONG_CHARS) for size in range(1, WINDOW + 1)]
-    found = lines.select("doc_id", "text_key", F.inline(F.concat(*every)))
+    ).select("doc_id", "text_key", F.transform("split", lambda x: F.xxhash64(x)).alias("hashes"), F.transform("split", lambda x: F.length(x)).alias("chars"),
+    ).select("*", F.reverse("chars").alias("reverse"))
+    line, size = lambda s: F.floor(s / (2 * MOST_LINES)).cast("int"), lambda s: (s % (2 * MOST_LINES)).cast("int")
+    found = lines.select("doc_id", "text_key", F.inline(F.transform(_spans("chars", "reverse"), lambda s: F.struct(
+        line(s).alias("line"), size(s).alias("lines"), F.slice("hashes", line(s) + 1, size(s)).alias("part")))))
     least = F.array_min("part")
     windows = stored(found.select(
         "doc_id", "text_key", "line", "lines", least.alias("fingerprint"), (F.col("line") + F.array_position("part", least).cast("int") - 1).alias("at"),
