@@ -1,13 +1,15 @@
 """Secrets in texts: fixed patterns, and a linear-chain conditional random field.
 
-The field tags tokens as begin, inside or outside of a secret from their shape,
-the words before them and how many odd tokens the text has, and is decoded by
-Viterbi.  A token of letters only, or a short one, is always outside, so each run
-of other tokens is a chain of its own and ordinary prose costs nothing.
-
-It is trained on at most ``SAMPLE`` texts that hold a pattern match: matches are
-the marked secrets, and the features never see the patterns themselves, so it also
-finds secrets under names and in forms that the patterns lack.
+The field tags words as begin, inside or outside of a secret from their shape, the
+words before them and how many odd words the text has, and is decoded by Viterbi.
+Words of odd shape, names such as "pwd" and assignment signs each open a chain with
+the words around them; all other words are outside, so ordinary prose costs little.
+
+It is trained on at most ``SAMPLE`` texts that hold a pattern match: the values of
+the matches are the marked secrets, and the features never see the patterns
+themselves.  Each match is also shown in other forms, such as with a value of letters
+only or without its sign, so the field also finds secrets under names and in forms
+that the patterns lack.
 """
 
 from __future__ import annotations
@@ -35,9 +37,14 @@ PATTERNS = {
     "hex": (re.compile(r"[0-9a-f]{32,}"), 0, 32),  # shorter runs can't hold a longer one
 }
 KINDS = [*PATTERNS, "tagged"]
-_TOKEN = re.compile(r"[A-Za-z0-9+/_.=-]{8,}")
-_DIGIT = re.compile(r"[0-9]")
-_NAME = re.compile(r"([A-Za-z_]+)\W*$")
+#: A word, and whether an assignment sign follows.
+_WORD = re.compile(r"""([A-Za-z0-9+/_.-]+=*)(["']?\x20*[:=])?""")
+_ODD = re.compile(r"[0-9]|[a-z][A-Z]")
+_ODD_CHARS = 8
+_PARTS = re.compile(r"[^a-z]+")
+_PLAIN = re.compile(r"\b[a-z]{4,}\b", re.A)
+#: A chain has so many words on either side of what opens it.
+NEAR = 2
 #: Names that often stand before a secret.
 NAMES = {"password", "passwd", "pwd", "secret", "token", "key", "apikey", "api_key", "auth", "bearer", "credential", "private", "access"}
 OUTSIDE, BEGIN, INSIDE = range(3)
@@ -53,25 +60,48 @@ def pattern_spans(text: str) -> list[tuple[int, int, int]]:
     return sorted(found)
 
 
+def _is_name(word: str) -> bool:
+    word = word.lower()
+    return word in NAMES or not word.isalpha() and not NAMES.isdisjoint(_PARTS.split(word))
+
+
+def _kind(char: str) -> str:
+    return "0" if char.isdigit() else "A" if char.isupper() else "a"
+
+
+def _features(word: str, many: str, after_name: int, is_set: bool) -> tuple[str, ...]:
+    kinds = "".join(c for c, p in (("a", "[a-z]"), ("A", "[A-Z]"), ("0", "[0-9]"), ("+", "[+/=]"), (".", "[_.-]")) if re.search(p, word))
+    changes = sum(a != b for a, b in pairwise(map(_kind, word))) / len(word)
+    named, sign = "named" if after_name == 1 else "near" if after_name <= NEAR else "unnamed", "set" if is_set else "plain"
+    long = "long" if len(word) >= _ODD_CHARS else "short"
+    return (
+        "all", many, f"length:{min(len(word), 64) // 8}", f"kinds:{kinds}", f"changes:{int(changes * 6)}", f"kinds:{kinds}:{min(len(word), 64) // 16}",
+        named, sign, f"{named}:{sign}:{long}", f"{named}:{long}:{int(changes * 6)}", *(["name"] if _is_name(word) else []))
+
+
 def chains(text: str) -> list[list[tuple[int, int, tuple[str, ...]]]]:
-    """Runs of odd tokens (start, end, features); at most one character parts the tokens of a run."""
-    found = [m for m in _TOKEN.finditer(text) if _DIGIT.search(m[0])]
-    many = f"odd:{min(len(found), 16).bit_length()}"
+    """Runs of words (start, end, features) around odd words, secret-like names and assignment signs."""
+    odd = sum(len(m[1]) >= _ODD_CHARS and _ODD.search(m[1]) is not None for m in _WORD.finditer(text))
+    many = f"odd:{min(odd, 16).bit_length()}"
     runs: list[list] = []
-    last = -2
-    for m in found:
-        word, before = m[0], text[max(0, m.start() - 24) : m.start()]
-        name = _NAME.search(before)
-        kinds = "".join(c for c, p in (("a", "[a-z]"), ("A", "[A-Z]"), ("0", "[0-9]"), ("+", "[+/=]"), (".", "[_.-]")) if re.search(p, word))
-        changes = sum(a.isdigit() != b.isdigit() for a, b in pairwise(word)) / len(word)
-        features = (
-            "all", many, f"length:{min(len(word), 64) // 8}", f"kinds:{kinds}", f"changes:{int(changes * 6)}", f"kinds:{kinds}:{min(len(word), 64) // 16}",
-            "named" if name and any(part in NAMES for part in (name[1].lower(), *name[1].lower().split("_"))) else "unnamed",
-            "set" if re.search(r"[:=]\W*$", before) else "plain")
-        if m.start() - last > 1 or not runs:
-            runs.append([])
-        runs[-1].append((m.start(), m.end(), features))
-        last = m.end()
+    waiting: list[tuple] = []  # the last words, which are in no chain yet
+    left, after_name, is_set = -1, NEAR + 1, False
+    for m in _WORD.finditer(text):
+        word = m[1]
+        name, sign = _is_name(word), m[2] is not None or word[-1] == "="
+        waiting.append((m.start(), m.end(1), word, after_name, is_set))
+        if name or sign or len(word) >= _ODD_CHARS and _ODD.search(word):
+            if left < 0:
+                runs.append([])
+            left = NEAR
+        elif left >= 0:
+            left -= 1
+        if left >= 0:
+            runs[-1] += [(start, end, _features(w, many, after, there)) for start, end, w, after, there in waiting]
+            waiting = []
+        elif len(waiting) > NEAR:
+            del waiting[0]
+        after_name, is_set = 1 if name else after_name + 1, sign
     return runs
 
 
@@ -122,8 +152,34 @@ def _pair_chances(chain: list[tuple], weights: Weights) -> list[list[list[float]
     return chances[::-1]
 
 
+def _values(text: str) -> list[tuple[int, int, int]]:
+    """(start, kind, end) of the secrets in the pattern matches, without the names before them."""
+    groups = [group for _, group, _ in PATTERNS.values()]
+    return [(PATTERNS[KINDS[k]][0].match(text, a).start(groups[k]), k, b) for a, k, b in pattern_spans(text)]
+
+
+def _forms(text: str) -> Iterator[tuple[str, list[tuple[int, int, int]]]]:
+    """The surroundings of each assigned secret with other names, signs and values, and where the secret is then."""
+    for start, kind, end in pattern_spans(text):
+        if kind:
+            continue
+        match = PATTERNS["assign"][0].match(text, start)
+        name, sign, value = match[1], text[match.end(1) : match.start(2)], match[2]
+        before, after = text[max(0, start - 40) : start], text[end : end + 40]
+        plain = (_PLAIN.findall(before + after) + ["other", "words", "there"])[:3]
+        phrase = "".join(map(str.capitalize, plain))
+        letters = "".join(chr(97 + (ord(c) * 7 + k * k) % 26) for k, c in enumerate(value))
+        mixed = "".join(c.upper() if ord(c) * (k + 3) % 5 < 2 else c for k, c in enumerate(letters[:20]))
+        for lead, secret in (
+            (name + sign, phrase), (name + sign, mixed), (name + sign, letters[:16]), (f"{name} ", mixed), (f"{name} {plain[0]} ", mixed),
+            (f"{name} {plain[0]} {plain[1]}", ""), (f"{name} {plain[2]}{plain[0]} {plain[1]}", ""), (f"{plain[0]}{sign}{plain[1]}{plain[2]}", ""), (f"{plain[0]} {phrase}", ""), (f"{plain[1]}: {phrase}", ""),
+        ):
+            at = len(before) + len(lead)
+            yield before + lead + secret + after, [(at, kind, at + len(secret))] if secret else []
+
+
 def _tags(chain: list[tuple], spans: list[tuple[int, int, int]]) -> list[int]:
-    """What the pattern matches make of a chain: the first token of a match begins it."""
+    """What the marked secrets make of a chain: the first word of a secret begins it."""
     tags, last = [], None
     for start, end, _ in chain:
         span = next((s for s in spans if s[0] < end and start < s[2]), None)
@@ -134,7 +190,8 @@ def _tags(chain: list[tuple], spans: list[tuple[int, int, int]]) -> list[int]:
 
 def train(texts: list[str]) -> Weights:
     """Weights that make the tags of the pattern matches likely: ``PASSES`` passes of gradient steps."""
-    examples = [(chain, _tags(chain, spans)) for text in texts for spans in [pattern_spans(text)] for chain in chains(text)]
+    marked = [example for text in texts for example in ((text, _values(text)), *_forms(text))]
+    examples = [(chain, _tags(chain, spans)) for text, spans in marked for chain in chains(text)]
     weights: Weights = {}
     for number in range(PASSES):
         rate = 0.5 / (1 + number)

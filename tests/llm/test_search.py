@@ -74,3 +74,16 @@ def test_patterns_and_tagged_secrets(spark):
     assert found[3] == found[4] == []
     assert found[5] == [("tagged", 17, 27)]  # the pattern takes "token" for the value and drops it
     assert secrets.learn(spark.createDataFrame([(1, "nothing")], "doc_id long, text string")) == {}
+
+
+def test_secrets_of_letters_only_are_tagged(spark):
+    # All credentials here are made up for the test.
+    key = lambda k: f"{k * 7919:08x}{k * 104729:012x}ab12cd34ef56ab78cd90"
+    known = [(k, f'some words token = "{key(k)}" and more words {k} of 2024-01-{k % 28 + 1:02d} in build 1234567{k}') for k in range(1, 120)]
+    weights = secrets.learn(spark.createDataFrame(known, "doc_id long, text string"))
+    tagged = lambda text: [text[a:b] for a, k, b in secrets.secret_spans(text, weights) if secrets.KINDS[k] == "tagged"]
+    assert tagged("log in with pwd: CorrectHorseBattery and go on") == ["CorrectHorseBattery"]
+    assert tagged("pwd=CorrectHorseBattery") == ["CorrectHorseBattery"]
+    assert tagged("Authorization: Bearer kJhGfDsAqWeRtYuIoP") == ["kJhGfDsAqWeRtYuIoP"]
+    for text in ("the key ingredients are butter and flour", "written in JavaScript by hand", "colour: turquoise with stripes", "public access restrictions apply"):
+        assert tagged(text) == []
