@@ -6,7 +6,8 @@ read as overlapping passages, each a query that must find all segments above
 ``LEAST_SCORE``.  As in block-max WAND, upper bounds rule out what cannot reach it:
 first the sum of each term's highest weight anywhere, then its highest weight in
 each block of segments; only blocks that are left are scored in full.  An item is
-reported if the text holds ``LEAST_OVERLAP`` of its five-word shingles.
+reported if the text holds ``LEAST_OVERLAP`` of its five-word shingles.  Punctuation
+around words doesn't count, so an item in quotation marks or brackets is found too.
 
 The index of ``ITEMS`` items is sent to every task; a larger benchmark is searched
 in that many items at a time.
@@ -14,8 +15,9 @@ in that many items at a time.
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Callable, Iterable, Iterator
-from functools import reduce
+from functools import lru_cache, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -35,13 +37,44 @@ BLOCK = 64
 #: Pairs of a passage and a segment that are scored at a time.
 _CELLS = 1 << 20
 _K1, _B = 1.2, 0.75
-#: Words are split at white space; punctuation at their ends stays part of them.
-_ENDS = (b".", b"?", b"!")
+_ENDS = b".?!"
+
+
+@lru_cache(None)
+def _marks() -> np.ndarray:
+    """Which characters up to U+FFFF are punctuation."""
+    return np.array([unicodedata.category(chr(c))[0] == "P" or c == 96 for c in range(1 << 16)])
+
+
+def _punctuation(data: np.ndarray) -> np.ndarray:
+    """Which bytes belong to punctuation, in ASCII or longer characters."""
+    found = _marks()[:256][data] & (data < 128)
+    for size, low, high in ((2, 0xC2, 0xE0), (3, 0xE0, 0xF0)):
+        at = np.flatnonzero((data[: len(data) - size + 1] >= low) & (data[: len(data) - size + 1] < high)) if len(data) >= size else np.zeros(0, np.int64)
+        code = data[at].astype(np.int64) & (0x1F if size == 2 else 0x0F)
+        for k in range(1, size):
+            code = code << 6 | data[at + k] & 0x3F
+        at = at[_marks()[code]]
+        for k in range(size):
+            found[at + k] = True
+    return found
+
+
+def _bare_words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end of every word without the punctuation around it, the start with it, and each text's first word.
+
+    Words are split at white space; those of punctuation only are left out.
+    """
+    starts, ends, _ = arrays.word_bounds(data, bounds)
+    kept = np.flatnonzero(~_punctuation(data))
+    low, high = np.searchsorted(kept, starts), np.searchsorted(kept, ends)
+    full = high > low
+    return kept[low[full]], kept[high[full] - 1] + 1, starts[full], np.searchsorted(starts[full], bounds)
 
 
 def _words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     data = arrays.lower(data)
-    starts, ends, first = arrays.word_bounds(data, bounds)
+    starts, ends, _, first = _bare_words(data, bounds)
     return arrays.Hashes(data).of(starts, ends), first
 
 
@@ -110,8 +143,9 @@ class Index:
 
 def answer_start(text: str) -> int:
     """The word at which the last sentence of an item begins; 0 if it has only one."""
-    words = text.split()
-    return next((k + 1 for k in range(len(words) - 2, -1, -1) if words[k].encode().endswith(_ENDS)), 0)
+    data = text.encode()
+    _, ends, starts, _ = _bare_words(np.frombuffer(data, np.uint8), np.array([0, len(data)]))
+    return next((k + 1 for k in range(len(ends) - 2, -1, -1) if any(c in _ENDS for c in data[ends[k] : starts[k + 1]])), 0)
 
 
 def _overlap(index: Index, item: int, there: np.ndarray) -> tuple[float, float, float]:

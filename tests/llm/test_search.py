@@ -22,6 +22,15 @@ def test_leaks_match_a_search_with_all_items(spark, docs, texts):
     assert found == expected and len(found) >= 12
 
 
+def test_short_items_are_found_in_quotation_marks_and_brackets(spark):
+    item = "Which river flows through the old town of Prague"
+    texts = [f'They asked "{item}?" and left.', f"See ({item}), below", f"so \u201c{item}\u201d \u2014 he said", f"\u00ab{item}\u00bb", "Which river flows through another town"]
+    benchmark = spark.createDataFrame([(1, item), (2, f"[{item}!]"), (3, "...")], "item_id long, text string")
+    found = benchmark_leaks.find_leaks(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), benchmark).collect()
+    assert sorted((r["doc_id"], r["item_id"], r["overlap"]) for r in found) == [(k, i, 1.0) for k in range(4) for i in (1, 2)]
+    assert benchmark_leaks.answer_start('He asked "why?" Because - of rain.') == 3
+
+
 def test_clean_rows_stay_whole(spark, docs, texts):
     item = " ".join(words(texts[0][1])[:30])
     benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
