@@ -8,34 +8,36 @@ replays) and each micro-batch is processed with ``foreachBatch``:
 2. each message gets its watermark: the greatest event time of the messages
    that arrived before it (this and earlier batches), minus 5 seconds;
 3. each message is counted in those of its five windows that end after its
-   watermark, and the per-window sums and counts are merged into the
-   open-window state;
-4. windows whose end the watermark has passed are emitted once, upserted
-   into the sink, and leave the state.
+   watermark, and the per-window sums and counts are added to the state as a
+   batch of their own;
+4. windows whose end the watermark has passed since the batch before are summed
+   over the state's batches, emitted once and upserted into the sink.
 
 Because watermarks are assigned per message in arrival order, the result does
 not depend on how the stream is cut into micro-batches, as long as batches
-come in order of arrival time.  The state (open
-windows, maximum event time, last batch id) is a versioned table under the
-checkpoint folder, switched atomically after the sink write, so a restart
-replays at most the last batch and the keyed sink absorbs the replay.
+come in order of arrival time.  A micro-batch writes only sums of the accounts
+it has messages for.  The state lives under the checkpoint folder; progress is
+noted after the sink write, so a restart repeats at most the last batch, and
+both state and sink recognise the repeat.  An id stored with the checkpoint tells
+the sink which job delivers, so several jobs can share one.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kiln.sources import fs
 from kiln.sources.versioned import VersionedTable
 from kiln.streaming import transactions, windows
+from kiln.streaming.batches import BatchTable
 from kiln.streaming.sink import DatabaseTable, UpsertTable
 
 REPORT_SCHEMA = "account_id bigint, log_ts timestamp, amount bigint"
 OPEN_SCHEMA = "account_id bigint, window_start_us bigint, total bigint, n_amount bigint"
-META_SCHEMA = "batch_id bigint, max_event_us bigint"
+META_SCHEMA = "stream string, batch_id bigint, max_event_us bigint"
 MESSAGE_SCHEMA = "topic_partition int, msg_offset bigint, broker_ts timestamp, msg_key string, payload string"
 
 
@@ -62,22 +64,31 @@ class SpendReport:
         if on_error not in ("fail", "quarantine"):
             raise ValueError("on_error must be 'fail' or 'quarantine'")
         self.spark, self.sink, self.on_error, self.quarantine_path = spark, sink, on_error, quarantine_path
-        self.state = VersionedTable(spark, state_root)
+        self.progress = VersionedTable(spark, f"{state_root}/progress")
+        self.sums = BatchTable(spark, f"{state_root}/sums", OPEN_SCHEMA, self._add_up)
 
-    def _open(self) -> DataFrame:
-        cur = self.state.read("open", OPEN_SCHEMA)
-        return cur if cur is not None else self.spark.createDataFrame([], OPEN_SCHEMA)
+    @staticmethod
+    def _add_up(parts: DataFrame) -> DataFrame:
+        return parts.groupBy("account_id", "window_start_us").agg(*[agg(c).alias(c) for agg, c in ((F.sum, "total"), (F.sum, "n_amount"), (F.max, "_seq"))])
 
-    def _meta(self) -> tuple[int | None, int | None]:
-        cur = self.state.read("meta", META_SCHEMA)
-        if cur is None:
-            return None, None
-        row = cur.first()
-        return row["batch_id"], row["max_event_us"]
+    def _known(self) -> tuple[str, int, int | None]:
+        """The job's id, its last finished batch (-1 for none) and the greatest event time up to there."""
+        if self.progress.current() is None:
+            self._note(uuid.uuid4().hex[:12], -1, None)
+        return tuple(self.progress.read("meta", META_SCHEMA).first())
+
+    def _note(self, *progress: str | int | None) -> None:
+        self.progress.commit({"meta": self.spark.createDataFrame([progress], META_SCHEMA)})
+
+    @staticmethod
+    def _ends_after(event_us: int | None) -> Column:
+        """Windows that are open once an event of this time has arrived."""
+        end = F.col("window_start_us") + F.lit(windows.WINDOW_HOURS * windows.HOUR_US)
+        return F.lit(True) if event_us is None else end > F.lit(event_us - windows.WATERMARK_DELAY_US)
 
     def process_batch(self, messages: DataFrame, batch_id: int) -> None:
-        last_batch, carried = self._meta()
-        if last_batch is not None and batch_id <= last_batch:
+        stream, last_batch, carried = self._known()
+        if batch_id <= last_batch:
             return
         if self.on_error == "fail":
             txns = transactions.fail_on_invalid(messages)
@@ -88,25 +99,15 @@ class SpendReport:
         txns = txns.cache()
         batch_max = txns.agg(F.max(F.unix_micros("transaction_time"))).first()[0]
         carry_col = F.lit(carried).cast("long") if carried is not None else None
-        with_wm = windows.with_watermark_before(txns, carry_col)
-        partials = windows.window_partials(windows.counted_windows(with_wm))
-        merged = self._open().unionByName(partials).groupBy("account_id", "window_start_us").agg(
-            F.sum("total").alias("total"), F.sum("n_amount").alias("n_amount"))
-        known = [v for v in (carried, batch_max) if v is not None]
-        new_max = max(known) if known else None
-        merged = merged.cache()
-        if new_max is not None:
-            wm = new_max - windows.WATERMARK_DELAY_US
-            end = F.col("window_start_us") + F.lit(windows.WINDOW_HOURS * windows.HOUR_US)
-            closed = merged.filter(end <= F.lit(wm))
-            still_open = merged.filter(end > F.lit(wm))
-            self.sink.upsert(windows.finish_windows(closed), batch_id=f"window-batch-{batch_id}")
-        else:
-            still_open = merged
-        meta = self.spark.createDataFrame([(batch_id, new_max)], META_SCHEMA)
-        self.state.commit({"open": still_open, "meta": meta})
-        merged.unpersist()
+        counted = windows.counted_windows(windows.with_watermark_before(txns, carry_col))
+        still_needed = self._ends_after(carried)
+        self.sums.add(windows.window_partials(counted), "windows", batch_id, keep=still_needed)
         txns.unpersist()
+        newest = max((v for v in (carried, batch_max) if v is not None), default=None)
+        if newest != carried:
+            closed = self.sums.read().where(still_needed & ~self._ends_after(newest))
+            self.sink.upsert(windows.finish_windows(closed), stream, 2 * batch_id)
+        self._note(stream, batch_id, newest)
 
     def _set_aside(self, messages: DataFrame, batch_id: int) -> None:
         """Malformed messages in a folder of their batch, which a replay finds and leaves."""
@@ -126,9 +127,9 @@ class SpendReport:
         The windows stay in the state, so messages of a later run add to them
         and replace what was emitted here.
         """
-        last_batch, _ = self._meta()
-        if last_batch is not None:
-            self.sink.upsert(windows.finish_windows(self._open()), batch_id=f"final-after-{last_batch}")
+        stream, last_batch, newest = self._known()
+        if last_batch >= 0:
+            self.sink.upsert(windows.finish_windows(self.sums.read().where(self._ends_after(newest))), stream, 2 * last_batch + 1)
 
 
 def run_spend_report(spark: SparkSession, messages: DataFrame, checkpoint: str, sink: str | UpsertTable | DatabaseTable,
@@ -138,7 +139,7 @@ def run_spend_report(spark: SparkSession, messages: DataFrame, checkpoint: str,
     DataFrame of topic messages) and, with ``finish``, emit the open windows too.
 
     ``sink`` is a folder for a keyed Parquet table, or any target with
-    ``upsert(rows, batch_id)``, such as a ``DatabaseTable``.
+    ``upsert(rows, stream, delivery)``, such as a ``DatabaseTable``.
     """
     if isinstance(sink, str):
         sink = UpsertTable(spark, sink, ["account_id", "log_ts"], REPORT_SCHEMA)

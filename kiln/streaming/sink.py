@@ -1,91 +1,46 @@
 """Keyed upsert sinks for windowed results.
 
-``UpsertTable`` is a merge-on-read Parquet table: every delivered batch is
-written once as its own directory and switched in with one atomic rename, so
-a batch costs work in proportion to its own size, not to the table's.  A
-reader resolves each key to its row from the latest batch.  Batch ids already
-applied are skipped; re-applying the same rows without an id changes nothing
-either, since the latest copy of a key wins and equals the earlier one.
-``consolidate`` folds all batches into one base snapshot for faster reads.
-
-``jdbc_upsert`` does the same against a database table through a staging
-table and one MERGE statement.
+``UpsertTable`` is a Parquet table that grows by batches (``batches``): a batch
+costs work in proportion to its own size, and a reader takes each key's row from
+the latest batch that has it.  Several jobs can write to one table.
+
+``DatabaseTable`` does the same against a database table through a staging table
+and one MERGE statement.
 """
 
 from __future__ import annotations
 
-import re
-import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kiln.sources import fs
-
-_BATCH = re.compile(r"^b(\d{10})-(.*)$")
+from kiln.streaming.batches import BatchTable
 
 
 class UpsertTable:
     def __init__(self, spark: SparkSession, root: str, keys: Sequence[str], schema: str):
-        self.spark, self.keys, self.schema = spark, list(keys), schema
-        self.root = root.rstrip("/")
-        self.columns = [f.strip().split(" ")[0] for f in schema.split(",")]
-        self._known: list[tuple[int, str, str]] | None = None
-
-    def _batches(self) -> list[tuple[int, str, str]]:
-        """Batches of the table; listed once per instance, then kept up to date
-        by this instance's own writes (one writer at a time)."""
-        if self._known is None:
-            out = []
-            for n in fs.list_names(self.spark, self.root):
-                m = _BATCH.match(n)
-                if m:
-                    out.append((int(m.group(1)), m.group(2), f"{self.root}/{n}"))
-            self._known = sorted(out)
-        return list(self._known)
+        self.keys = list(keys)
+        self.table = BatchTable(spark, root, schema, self._latest)
+
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        values = F.struct(*[c for c in rows.columns if c not in self.keys and c != "_seq"])
+        newest = F.max(F.struct("_seq", values.alias("values"))).alias("_newest")
+        return rows.groupBy(*self.keys).agg(newest).select(
+            *[c if c in self.keys else F.col("_newest._seq" if c == "_seq" else f"_newest.values.{c}").alias(c) for c in rows.columns])
 
     def read(self) -> DataFrame:
-        """The table: per key, the row of the latest batch holding it."""
-        batches = self._batches()
-        if not batches:
-            return self.spark.createDataFrame([], self.schema)
-        base = max((k for k, (_, label, _) in enumerate(batches) if label.startswith("consolidated-")), default=0)
-        batches = batches[base:]
-        data = self.spark.read.schema(f"{self.schema}, _seq bigint").parquet(*[p for _, _, p in batches])
-        latest = F.max_by(F.struct(*[c for c in self.columns if c not in self.keys]), "_seq")
-        resolved = data.groupBy(*self.keys).agg(latest.alias("_row"))
-        return resolved.select(*[F.col(c) if c in self.keys else F.col(f"_row.{c}").alias(c) for c in self.columns])
-
-    def upsert(self, rows: DataFrame, batch_id: str | int | None = None) -> int | None:
-        """Write ``rows`` as the next batch in one atomic switch.
-
-        Rows of one batch must be unique by key.  A ``batch_id`` applied
-        before is skipped.  Returns the batch's sequence number.
+        """The table: per key, the row that was delivered last."""
+        return self.table.read()
+
+    def upsert(self, rows: DataFrame, stream: str = "main", delivery: int | None = None) -> bool:
+        """Replace or insert ``rows``, which are unique by key, in one step.
+
+        A job that may repeat deliveries after a restart gives each a number, and a
+        ``stream`` of its own.  Returns whether the rows were new.
         """
-        batches = self._batches()
-        label = str(batch_id) if batch_id is not None else f"anon-{uuid.uuid4().hex[:12]}"
-        if batch_id is not None:
-            for seq, name, _ in batches:
-                if name == label:
-                    return seq
-        seq = (batches[-1][0] + 1) if batches else 1
-        staging = f"{self.root}/_staging-{uuid.uuid4().hex}"
-        try:
-            rows.select(*self.columns).withColumn("_seq", F.lit(seq).cast("bigint")).write.parquet(staging)
-            target = f"{self.root}/b{seq:010d}-{label}"
-            fs.rename(self.spark, staging, target)
-            self._known = batches + [(seq, label, target)]
-        finally:
-            fs.remove_created(self.spark, staging)
-        return seq
-
-    def consolidate(self) -> int | None:
-        """Write the resolved table as one new batch; later reads begin with it."""
-        if not self._batches():
-            return None
-        return self.upsert(self.read(), batch_id=f"consolidated-{uuid.uuid4().hex[:8]}")
+        return self.table.add(rows, stream, delivery)
 
 
 @dataclass(frozen=True)
@@ -97,7 +52,7 @@ class DatabaseTable:
     keys: Sequence[str]
     properties: dict[str, str]
 
-    def upsert(self, rows: DataFrame, batch_id: str | None = None) -> None:
+    def upsert(self, rows: DataFrame, stream: str = "main", delivery: int | None = None) -> None:
         jdbc_upsert(rows, self.url, self.table, self.keys, self.properties)
 
 

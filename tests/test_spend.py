@@ -4,7 +4,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from kiln.streaming import transactions, windows
+from kiln.streaming import batches, transactions, windows
 from kiln.streaming.report import MESSAGE_SCHEMA, REPORT_SCHEMA, file_messages, run_spend_report
 from kiln.streaming.sink import UpsertTable
 
@@ -102,11 +102,31 @@ def test_upsert_sink_replays_change_nothing(spark, tmp_dir):
     b2 = spark.createDataFrame([(1, T0, 7)], REPORT_SCHEMA)
     for _ in range(2):
         for batch_id, b in ((1, b1), (2, b2)):
-            sink.upsert(b, batch_id=batch_id)
-            sink.upsert(b, batch_id=batch_id)
+            sink.upsert(b, delivery=batch_id)
+            sink.upsert(b, delivery=batch_id)
     assert sorted((r["account_id"], r["amount"]) for r in sink.read().collect()) == [(1, 7), (2, 6)]
     plain = UpsertTable(spark, os.path.join(tmp_dir, "p"), ["account_id", "log_ts"], REPORT_SCHEMA)
     for _ in range(2):
         for b in (b1, b1, b2, b2):
             plain.upsert(b)
     assert sorted((r["account_id"], r["amount"]) for r in plain.read().collect()) == [(1, 7), (2, 6)]
+
+
+def test_two_jobs_share_a_sink(spark, tmp_dir):
+    sink = os.path.join(tmp_dir, "sink")
+    for job, payloads in (("a", ["1,10,2024-01-01 10:00:00", "3,30,2024-01-02 10:00:00"]), ("b", ["2,20,2024-01-01 10:00:00"])):
+        msgs(spark, payloads).coalesce(1).write.parquet(os.path.join(tmp_dir, job, "run"))
+    for _ in range(2):  # the second time repeats what is there
+        for job in ("a", "b"):
+            table = run_spend_report(spark, file_messages(spark, f"{tmp_dir}/{job}/*"), f"{tmp_dir}/checkpoint-{job}", sink)
+    assert {r[0] for r in report(table.read())} == {1, 2, 3} and table.read().count() == 15
+
+
+def test_many_batches_are_merged(spark, tmp_dir):
+    sink = UpsertTable(spark, os.path.join(tmp_dir, "t"), ["account_id", "log_ts"], REPORT_SCHEMA)
+    for k in range(17):
+        sink.upsert(spark.createDataFrame([(k % 5, T0, k), (100 + k, T0, None)], REPORT_SCHEMA), delivery=k)
+        assert not sink.upsert(spark.createDataFrame([(k % 5, T0, -1)], REPORT_SCHEMA), delivery=k // 2)
+    assert len(batches.current(sink.table.batches("main"))) == 2
+    rows = {r["account_id"]: r["amount"] for r in sink.read().collect()}
+    assert rows == {k % 5: k for k in range(12, 17)} | {100 + k: None for k in range(17)}
