@@ -22,7 +22,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 def delete_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without runs of lines that an earlier one has; those that lose every line go."""
-    left = repeated_lines.delete_repeated_lines(docs).where((F.col("n_removed") == 0) | (F.trim("text") != ""))
+    left = repeated_lines.delete_repeated_lines(docs).where((F.col("n_removed") == 0) | F.col("text").rlike(r"\S"))
     return left.select(*[F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col(c)).cast(docs.schema[c].dataType).alias(c) if c == "n_chars" else c for c in docs.columns])
 
 

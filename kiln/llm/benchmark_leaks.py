@@ -5,9 +5,14 @@ weights are its BM25 impacts divided by the score it gives itself.  Every text i
 read as overlapping passages, each a query that must find all segments above
 ``LEAST_SCORE``.  As in block-max WAND, upper bounds rule out what cannot reach it:
 first the sum of each term's highest weight anywhere, then its highest weight in
-each block of segments; only blocks that are left are scored in full.  An item is
-reported if the text holds ``LEAST_OVERLAP`` of its five-word shingles.  Punctuation
-around words doesn't count, so an item in quotation marks or brackets is found too.
+each block of segments; only blocks that are left are scored in full.
+
+An item is leaked if the text holds ``LEAST_OVERLAP`` of its five-word shingles, or of
+the words of its question alone: a question gives itself away without the answer.
+The answer is the last sentence.  Fewer than ``LEAST_WORDS`` words prove nothing:
+such questions don't count alone, and such items are never reported (``short_items``
+lists them).  Punctuation around words doesn't count, so an item in quotation marks
+or brackets is found too.
 
 The index of ``ITEMS`` items is sent to every task; a larger benchmark is searched
 in that many items at a time.
@@ -30,6 +35,7 @@ from kiln.session import read_table
 ITEMS = 20_000
 SHINGLE = 5
 LEAST_OVERLAP = 0.8
+LEAST_WORDS = 8
 LEAST_SCORE = 0.5
 SEGMENT = 48
 PASSAGE = 128
@@ -90,8 +96,11 @@ class Index:
         for n, (a, b) in enumerate(zip(first[:-1].tolist(), first[1:].tolist())):
             self.shingles.append(grams[a : b - SHINGLE + 1] if b - a >= SHINGLE else arrays.shingles(words[a:b], b - a))
             self.answer_at.append(answer_start(items[n][1]))
-            parts = max(1, -(-(b - a) // SEGMENT))
-            pieces += [(n, words[a + (b - a) * k // parts : a + (b - a) * (k + 1) // parts]) for k in range(parts)] if b > a else []
+            cut = a + self.answer_at[-1]
+            # A question is searched on its own, so that a missing answer doesn't lower its score.
+            for low, high in ((a, cut), (cut, b)) if cut - a >= LEAST_WORDS else ((a, b),):
+                parts = -(-(high - low) // SEGMENT) if high - low >= LEAST_WORDS else 0
+                pieces += [(n, words[low + (high - low) * k // parts : low + (high - low) * (k + 1) // parts]) for k in range(parts)]
         self.lengths = np.diff(first)
         self.item = np.array([n for n, _ in pieces], np.int64)
         segment = np.repeat(np.arange(len(pieces)), [len(p) for _, p in pieces])
@@ -189,10 +198,8 @@ def leaks_in(index: Index, data: np.ndarray, bounds: np.ndarray) -> Iterator[tup
             size = SHINGLE if len(own) >= SHINGLE else len(own)
             held = {text: arrays.shingles(own, size)}
         there = held[text]
-        if index.lengths[item] < SHINGLE:
-            there = arrays.shingles(words[first[text] : first[text + 1]], int(index.lengths[item]))
         overlap = _overlap(index, item, there)
-        if overlap[0] >= LEAST_OVERLAP:
+        if overlap[0] >= LEAST_OVERLAP or (index.answer_at[item] >= LEAST_WORDS and overlap[1] >= LEAST_OVERLAP):
             yield text, item, score, *overlap
 
 
@@ -206,12 +213,17 @@ def _indexes(benchmark: DataFrame) -> Iterator[Index]:
             yield Index(rows)
 
 
+def short_items(benchmark: DataFrame) -> DataFrame:
+    """(item_id, n_words) of the items that are too short to prove a leak; null texts have no words."""
+    words = F.filter(F.split("text", r"[\x20\x09-\x0D]+"), lambda w: w.rlike(r"[^\p{P}`]"))
+    return benchmark.select("item_id", F.coalesce(F.size(words), F.lit(0)).alias("n_words")).where(F.col("n_words") < LEAST_WORDS)
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """(doc_id, item_id, score, overlap, question_overlap, answer_overlap) of every leaked item.
 
     One row per row of ``docs`` and item, so repeated rows repeat.  Texts that are
-    null, empty or without words hold nothing.  The answer is the item's last
-    sentence.  Other columns are ignored.
+    null, empty or without words hold nothing.  Other columns are ignored.
     """
     def search(index: Index) -> Callable:
         def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

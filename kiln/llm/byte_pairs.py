@@ -30,8 +30,10 @@ from kiln.session import read_table
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_50k.tiktoken"
 #: Characters of a piece that is encoded without being halved.
-LEAF = 1 << 14
+LEAF = 1 << 10
 _WINDOW = 64
+#: White space as the split pattern knows it.  Long runs are more than the pattern matcher can take.
+_LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{4096,}")
 _SETTLED = re.compile("(?<=[A-Za-zÀ-ÖØ-öø-ÿА-я一-龥])(?=[\\x00-@\\[-`{-\\x7f])")
 
 
@@ -59,9 +61,18 @@ class Encoder:
     def decode(self, ids: list[int]) -> bytes:
         return self._codec.decode_bytes(ids)
 
+    def _plain(self, text: str) -> list[int]:
+        """Encodes a piece at once.  A long run of white space is a part of its own, but for a last one that belongs to what follows."""
+        ids, done = [], 0
+        for run in _LONG_SPACE.finditer(text):
+            end = run.end() - (run.end() < len(text))
+            ids += self._codec.encode_ordinary(text[done : run.start()]) + self._codec._encode_single_piece(text[run.start() : end])
+            done = end
+        return ids + self._codec.encode_ordinary(text[done:])
+
     def _encode(self, text: str, start: int, end: int) -> list[int]:
         if end - start <= self._leaf:
-            return self._codec.encode_ordinary(text[start:end])
+            return self._plain(text[start:end])
         cut = (start + end) // 2
         return self._join(text, start, cut, end, self._encode(text, start, cut), self._encode(text, cut, end))
 
@@ -80,7 +91,10 @@ class Encoder:
                 high = place.start()
                 break
             size *= 2
-        return [*self._without(left, text[low:cut], -1), *self._codec.encode_ordinary(text[low:high]), *self._without(right, text[cut:high], 1)]
+        window = self._plain(text[low:high])
+        if high - low == end - start:
+            return window
+        return [*self._without(left, text[low:cut], -1), *window, *self._without(right, text[cut:high], 1)]
 
     def _without(self, ids: list[int], text: str, side: int) -> list[int]:
         """The tokens left when those that spell ``text`` go from the start (1) or the end (-1)."""

@@ -1,7 +1,8 @@
 """Deletes runs of lines that repeat an earlier place, with DataFrame functions only.
 
-A run counts by its length as a whole, however it is broken into lines.  From every
-line the shortest run that is long enough is taken, once onwards and once backwards.
+A run counts by its length as a whole, however it is broken into lines.  Blank lines
+don't count: they neither make nor break a run, and go with it if they lie inside.
+From every other line the shortest run that is long enough is taken, once onwards and once backwards.
 Together these windows cover each longer run, and equal runs have equal windows, so
 a match of windows extends both ways to the full run.  The least line hash of a
 window is its fingerprint (winnowing); windows that share one with another place are
@@ -22,8 +23,8 @@ WINDOW = 3
 LEAST_CHARS = 100
 #: Fewer than ``WINDOW`` lines count if they have this many characters (some 40 words).
 LONG_CHARS = 200
-#: So many lines count whatever they hold; only nearly blank ones get there, and windows stay short.
-MOST_LINES = 200
+#: Lines that aren't blank have a character at least, so no window has more of them.
+MOST_LINES = LEAST_CHARS
 
 
 def _sizes(chars: str) -> Column:
@@ -31,7 +32,7 @@ def _sizes(chars: str) -> Column:
     def reach(i: Column, most: int) -> Column:
         grow = lambda a, c: F.when(a["chars"] >= LEAST_CHARS, a).otherwise(F.struct((a["lines"] + 1).alias("lines"), (a["chars"] + c).alias("chars")))
         none = F.struct(F.lit(0).alias("lines"), F.lit(0).alias("chars"))
-        return F.aggregate(F.slice(chars, i + 1, F.lit(most)), none, grow, lambda a: F.when((a["chars"] >= LEAST_CHARS) | (a["lines"] == MOST_LINES), a["lines"]))
+        return F.aggregate(F.slice(chars, i + 1, F.lit(most)), none, grow, lambda a: F.when(a["chars"] >= LEAST_CHARS, a["lines"]))
 
     def size(c: Column, i: Column) -> Column:
         two = c + F.get(chars, i + 1)
@@ -50,34 +51,36 @@ def _spans(chars: str, reverse: str) -> Column:
 
 
 def repeated_runs(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """(doc_id, text_key, runs): per text the runs (first, last) of lines to delete, counted from 0.
+    """(doc_id, text_key, runs): per text the runs (first, last) of lines to delete, counted from 0 with the blank ones.
 
     text_key tells different texts with one id apart; equal rows are one text.
     """
+    line = lambda x, i: F.struct(i.alias("no"), F.xxhash64(x).alias("hash"), F.length(x).alias("chars"))
     lines = docs.where(F.col(id_column).isNotNull() & (F.length(text_column) >= LEAST_CHARS)).select(
         F.col(id_column).cast("long").alias("doc_id"), F.xxhash64(text_column).alias("text_key"), F.split(text_column, "\n", -1).alias("split"),
-    ).select("doc_id", "text_key", F.transform("split", lambda x: F.xxhash64(x)).alias("hashes"), F.transform("split", lambda x: F.length(x)).alias("chars"),
-    ).select("*", F.reverse("chars").alias("reverse"))
-    line, size = lambda s: F.floor(s / (2 * MOST_LINES)).cast("int"), lambda s: (s % (2 * MOST_LINES)).cast("int")
+    ).select("doc_id", "text_key", F.filter(F.transform("split", lambda x, i: F.when(F.trim(x) != "", line(x, i))), lambda x: x.isNotNull()).alias("kept"),
+    ).select("doc_id", "text_key", *[F.col(f"kept.{c}").alias(c) for c in ("no", "hash", "chars")]).select("*", F.reverse("chars").alias("reverse"))
+    first, size = lambda s: F.floor(s / (2 * MOST_LINES)).cast("int"), lambda s: (s % (2 * MOST_LINES)).cast("int")
     found = lines.select("doc_id", "text_key", F.inline(F.transform(_spans("chars", "reverse"), lambda s: F.struct(
-        line(s).alias("line"), size(s).alias("lines"), F.slice("hashes", line(s) + 1, size(s)).alias("part")))))
+        first(s).alias("line"), size(s).alias("lines"), F.get("no", first(s)).alias("from"), F.get("no", first(s) + size(s) - 1).alias("to"),
+        F.slice("hash", first(s) + 1, size(s)).alias("part")))))
     least = F.array_min("part")
     windows = stored(found.select(
-        "doc_id", "text_key", "line", "lines", least.alias("fingerprint"), (F.col("line") + F.array_position("part", least).cast("int") - 1).alias("at"),
-        F.xxhash64("part").alias("whole")), "line-windows")
+        "doc_id", "text_key", "line", "lines", "from", "to", least.alias("fingerprint"),
+        (F.col("line") + F.array_position("part", least).cast("int") - 1).alias("at"), F.xxhash64("part").alias("whole")), "line-windows")
 
     place = F.struct("doc_id", "text_key", "at")
     repeated = windows.groupBy("fingerprint").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first < last").select("fingerprint")
-    near = windows.join(repeated, "fingerprint").select("doc_id", "text_key", "line", "lines", "whole")
+    near = windows.join(repeated, "fingerprint").select("doc_id", "text_key", "line", "lines", "from", "to", "whole")
     start = F.struct("doc_id", "text_key", "line")
     first = near.groupBy("whole").agg(F.min(start).alias("first"), F.max(start).alias("last")).where("first < last").select("whole", "first")
     later = near.join(first, "whole").where(start > F.col("first"))
 
     of_text = Window.partitionBy("doc_id", "text_key").orderBy("line")
-    ends = later.groupBy("doc_id", "text_key", "line").agg((F.col("line") + F.max("lines") - 1).alias("end"))
+    ends = later.groupBy("doc_id", "text_key", "line").agg((F.col("line") + F.max("lines") - 1).alias("end"), F.min("from").alias("from"), F.max("to").alias("to"))
     before = F.max("end").over(of_text.rowsBetween(Window.unboundedPreceding, -1))
     runs = ends.withColumn("new", F.coalesce(F.col("line") > before + 1, F.lit(True)).cast("int")).withColumn("run", F.sum("new").over(of_text))
-    return runs.groupBy("doc_id", "text_key", "run").agg(F.min("line").alias("first"), F.max("end").alias("last")).groupBy("doc_id", "text_key").agg(
+    return runs.groupBy("doc_id", "text_key", "run").agg(F.min("from").alias("first"), F.max("to").alias("last")).groupBy("doc_id", "text_key").agg(
         F.collect_list(F.struct("first", "last")).alias("runs"))
 
 

@@ -61,6 +61,15 @@ def test_joined_pieces_encode_like_whole_texts(texts):
         assert halved.encode(text) == ids and halved.decode(ids) == text.encode()
 
 
+@pytest.mark.parametrize("run", [" ", "\n", "\u3000", "ab", "!?", "7"])
+def test_very_long_runs_of_one_kind_are_encoded(run):
+    encoder = byte_pairs.Encoder(byte_pairs.load_ranks())
+    for text in (run * 5000, f"a{run * 5000}b", f"a {run * 5000}"):
+        assert encoder.encode(text) == encoder._codec.encode_ordinary(text)
+    text = f"before{run * (1_200_000 // len(run))} after"
+    assert encoder.decode(encoder.encode(text)) == text.encode()
+
+
 def test_decoding_returns_every_text(docs, texts, no_docs):
     ranks = byte_pairs.load_ranks()
     back = {r["doc_id"]: bytes(r["bytes"]).decode() for r in byte_pairs.decode(byte_pairs.encode(docs, ranks), ranks).collect()}

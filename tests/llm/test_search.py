@@ -9,15 +9,16 @@ def test_leaks_match_a_search_with_all_items(spark, docs, texts):
     parts = [(i, words(t)) for i, t in texts if len(words(t)) > 60]
     items = [(k, " ".join(w[10 : 10 + 15 + 3 * k]) + ".") for k, (_, w) in enumerate(parts[:12])]
     items += [(90, "never seen before in any text at all"), (91, None), (92, ""), (93, "one"), (93, "one")]
-    found = {(r["doc_id"], r["item_id"]) for r in benchmark_leaks.find_leaks(docs, spark.createDataFrame(items, "item_id long, text string")).collect()}
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    found = {(r["doc_id"], r["item_id"]) for r in benchmark_leaks.find_leaks(docs, benchmark).collect()}
+    assert sorted(map(tuple, benchmark_leaks.short_items(benchmark).collect())) == [(91, 0), (92, 0), (93, 1), (93, 1)]
     expected = set()
     for i, text in texts:
         there = words(text)
         for item, wanted in items:
             wanted = words(wanted)
-            size = min(5, len(wanted))
-            runs = lambda w: [tuple(w[k : k + size]) for k in range(len(w) - size + 1)]
-            if wanted and sum(g in set(runs(there)) for g in runs(wanted)) >= 0.8 * len(runs(wanted)):
+            runs = lambda w: [tuple(w[k : k + 5]) for k in range(len(w) - 4)]
+            if len(wanted) >= 8 and sum(g in set(runs(there)) for g in runs(wanted)) >= 0.8 * len(runs(wanted)):
                 expected.add((i, item))
     assert found == expected and len(found) >= 12
 
@@ -31,6 +32,18 @@ def test_short_items_are_found_in_quotation_marks_and_brackets(spark):
     assert benchmark_leaks.answer_start('He asked "why?" Because - of rain.') == 3
 
 
+def test_questions_leak_without_their_answers_and_short_items_prove_nothing(spark):
+    question = "Which river flows through the old town of Prague and under its bridges?"
+    answer = "It is the Vltava, which joins the Elbe at the town of Melnik further north."
+    benchmark = spark.createDataFrame([(1, f"{question} {answer}"), (2, f"{question} Vltava."), (3, "the"), (4, "Who? Nobody knows who it was.")], "item_id long, text string")
+    texts = [f"quiz: {question} {answer}", f"quiz: {question} I can't say", f"so: {answer}", "the river and the town, nobody knows who it was", "Which river flows through the town?"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {(r["doc_id"], r["item_id"]): (r["question_overlap"], r["answer_overlap"]) for r in benchmark_leaks.find_leaks(docs, benchmark).collect()}
+    assert found == {(0, 1): (1.0, 1.0), (1, 1): (1.0, 0.0), (0, 2): (1.0, 0.0), (1, 2): (1.0, 0.0)}
+    assert [r["doc_id"] for r in benchmark_leaks.drop_leaks(docs, benchmark).orderBy("doc_id").collect()] == [2, 3, 4]
+    assert {r["item_id"] for r in benchmark_leaks.short_items(benchmark).collect()} == {3, 4}
+
+
 def test_clean_rows_stay_whole(spark, docs, texts):
     item = " ".join(words(texts[0][1])[:30])
     benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
