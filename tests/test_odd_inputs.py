@@ -59,7 +59,13 @@ def test_a_rewrite_killed_while_moving_is_undone(spark, city_table, monkeypatch,
 
 
 # Bodies broken on purpose.
-BROKEN = ['[{"name":"a"}] trailing', '[{"name":"a"}][{"name":"b"}]', "[{'name':'a'}]", '["{\\"name\\":1}"]', '[{"name":"a"}', '[{"name":"a"}], "b":1', '[{"name":"a"}]] [', '{"name":"a"}', ""]
+BROKEN = ['[{"name":"a"}]], "body":[[{"name":"b"}]', '[{"name":"a"}, 5]', '[{"name":"a"}, null]', '[{"name":"a","info":{"x":01}}]', '[{"name":"a"}] trailing', '[{"name":"a"}][{"name":"b"}]', "[{'name':'a'}]", '["{\\"name\\":1}"]', '[{"name":"a"}', '[{"name":"a"}], "b":1', '[{"name":"a"}]] [', '{"name":"a"}', ""]
+
+
+def test_the_last_of_repeated_keys_counts(spark):
+    body = '[{"name": "a", "name": "b", "info": {"x": "1", "y": 2, "x": 3}, "score": {"s": {"t": 1, "t": "\\u00e9 2"}}}, {"name": true, "info": "none"}, {"name": ""}]'
+    rows = rosters.parse_rosters(spark.createDataFrame([("p", body)], "doc_path string, body string")).orderBy("record_no").collect()
+    assert [(r["name"], r["info"], r["score"]) for r in rows] == [("b", {"x": "3", "y": "2"}, {"s": '{"t":1,"t":"\u00e9 2"}'}), (None, None, None), ("", None, None)]
 
 
 def test_rosters_accept_only_arrays_of_objects(spark):
