@@ -99,8 +99,9 @@ def test_failed_copy_leaves_no_temporary_file(tmp_dir, monkeypatch):
         out.write("text")
     with monkeypatch.context() as broken, pytest.raises(TypeError):
         broken.setattr(copy, "CHUNK", "no number")
-        copy._copy_file(f"{tmp_dir}/a/x", f"{tmp_dir}/b/x")
-    assert os.listdir(f"{tmp_dir}/b") == []
+        os.makedirs(f"{tmp_dir}/staging")
+        copy._copy_file(f"{tmp_dir}/a/x", f"{tmp_dir}/b/x", f"{tmp_dir}/staging")
+    assert sorted(os.listdir(tmp_dir)) == ["a", "staging"]
 
 
 def test_documents_left_without_words_leave_the_index(spark):
