@@ -44,6 +44,11 @@ def late_aware_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return windows.finish_windows(windows.window_partials(pairs))
 
 
+def spend_report_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What late transactions change in the streaming report, for a later upsert."""
+    return windows.late_corrections(windows.with_watermark_before(transactions.valid_transactions(_messages(spark, tables_dir))))
+
+
 # Reference SQL (DuckDB) over the same tables, used by the tests.
 VALID_TRANSACTIONS_SQL = r"""
 WITH m AS (
@@ -111,3 +116,16 @@ p AS (SELECT account_id, amount, date_trunc('hour', transaction_time) - k * INTE
 SELECT account_id, log_ts, CAST(CASE WHEN count(amount) > 0 THEN trunc(sum(amount) / count(amount)) END AS BIGINT) AS amount
 FROM p WHERE wm IS NULL OR log_ts + INTERVAL 5 HOUR > wm GROUP BY account_id, log_ts
 """
+
+SPEND_REPORT_CORRECTIONS_SQL = f"""
+WITH t AS ({STREAM_CSV_SOURCE_SQL}),
+w AS (SELECT *, max(transaction_time) OVER (ORDER BY broker_ts, topic_partition, msg_offset
+                                             ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+                - INTERVAL 5 SECOND AS wm FROM t),
+p AS (SELECT account_id, amount, date_trunc('hour', transaction_time) - k * INTERVAL 1 HOUR AS log_ts, wm FROM w, range(5) r(k)),
+q AS (SELECT *, wm IS NULL OR log_ts + INTERVAL 5 HOUR > wm AS used FROM p)
+SELECT account_id, log_ts, count(*) FILTER (used) AS counted, count(*) FILTER (NOT used) AS missed,
+       CAST(CASE WHEN count(amount) FILTER (used) > 0 THEN trunc(sum(amount) FILTER (used) / count(amount) FILTER (used)) END AS BIGINT) AS reported_amount,
+       CAST(CASE WHEN count(amount) > 0 THEN trunc(sum(amount) / count(amount)) END AS BIGINT) AS complete_amount
+FROM q GROUP BY account_id, log_ts HAVING count(*) FILTER (NOT used) > 0
+"""

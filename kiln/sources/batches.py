@@ -14,7 +14,7 @@ from __future__ import annotations
 import re
 import time
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -46,6 +46,15 @@ def current(batches: list[Batch]) -> list[Batch]:
     return chosen
 
 
+def latest(keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+    """Combines rows by taking, per key, the one that was delivered last."""
+    def combine(rows: DataFrame) -> DataFrame:
+        values = F.struct(*[c for c in rows.columns if c not in keys and c != "_seq"])
+        newest = F.max(F.struct("_seq", values.alias("values"))).alias("_newest")
+        return rows.groupBy(*keys).agg(newest).select(*[c if c in keys else F.col("_newest._seq" if c == "_seq" else f"_newest.values.{c}").alias(c) for c in rows.columns])
+    return combine
+
+
 class BatchTable:
     """``combine`` turns the rows of several batches into those that they stand for.
 
@@ -64,9 +73,11 @@ class BatchTable:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(*[b.path for b in batches])
 
-    def read(self) -> DataFrame:
+    def read(self, where: Column | None = None) -> DataFrame:
+        """The table's rows; ``where`` limits what is read and must treat all rows that are combined alike."""
         found = [b for stream in fs.list_names(self.spark, self.root) for b in current(self.batches(stream))]
-        return self.combine(self._load(found)).drop("_seq")
+        rows = self._load(found)
+        return self.combine(rows if where is None else rows.where(where)).drop("_seq")
 
     def _write(self, rows: DataFrame, stream: str, first: int, last: int, stamp: int, delivery: int) -> None:
         staging = f"{self.root}/{stream}/_staging-{uuid.uuid4().hex}"

@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from kiln.sources import fs
 from kiln.sources.versioned import VersionedTable
 from kiln.streaming import transactions, windows
-from kiln.streaming.batches import BatchTable
+from kiln.sources.batches import BatchTable
 from kiln.streaming.sink import DatabaseTable, UpsertTable
 
 REPORT_SCHEMA = "account_id bigint, log_ts timestamp, amount bigint"

@@ -14,21 +14,13 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from kiln.streaming.batches import BatchTable
+from kiln.sources.batches import BatchTable, latest
 
 
 class UpsertTable:
     def __init__(self, spark: SparkSession, root: str, keys: Sequence[str], schema: str):
-        self.keys = list(keys)
-        self.table = BatchTable(spark, root, schema, self._latest)
-
-    def _latest(self, rows: DataFrame) -> DataFrame:
-        values = F.struct(*[c for c in rows.columns if c not in self.keys and c != "_seq"])
-        newest = F.max(F.struct("_seq", values.alias("values"))).alias("_newest")
-        return rows.groupBy(*self.keys).agg(newest).select(
-            *[c if c in self.keys else F.col("_newest._seq" if c == "_seq" else f"_newest.values.{c}").alias(c) for c in rows.columns])
+        self.table = BatchTable(spark, root, schema, latest(keys))
 
     def read(self) -> DataFrame:
         """The table: per key, the row that was delivered last."""

@@ -81,14 +81,34 @@ def windows_counted(txns_with_wm: DataFrame, size_hours: int = WINDOW_HOURS) ->
     return txns_with_wm.withColumn("windows_counted", n.cast("int"))
 
 
-def counted_windows(txns_with_wm: DataFrame, size_hours: int = WINDOW_HOURS) -> DataFrame:
-    """One row per (message, window) pair whose window ends after the message's watermark."""
+def _windows(txns_with_wm: DataFrame, size_hours: int) -> DataFrame:
+    """One row per message and window, with whether the window ends after the message's watermark."""
     base = F.floor(F.unix_micros("transaction_time") / F.lit(HOUR_US)) * F.lit(HOUR_US)
     pairs = txns_with_wm.withColumn("_k", F.explode(F.sequence(F.lit(0), F.lit(size_hours - 1)))) \
-        .withColumn("_start", base - F.col("_k") * F.lit(HOUR_US))
-    end = F.col("_start") + F.lit(size_hours * HOUR_US)
-    kept = pairs.filter(F.col("wm_us").isNull() | (end > F.col("wm_us")))
-    return kept.select("account_id", "amount", F.col("_start").alias("window_start_us"))
+        .withColumn("window_start_us", base - F.col("_k") * F.lit(HOUR_US))
+    end = F.col("window_start_us") + F.lit(size_hours * HOUR_US)
+    return pairs.select("account_id", "amount", "window_start_us", (F.col("wm_us").isNull() | (end > F.col("wm_us"))).alias("in_time"))
+
+
+def counted_windows(txns_with_wm: DataFrame, size_hours: int = WINDOW_HOURS) -> DataFrame:
+    """One row per (message, window) pair whose window ends after the message's watermark."""
+    return _windows(txns_with_wm, size_hours).filter("in_time").drop("in_time")
+
+
+def late_corrections(txns_with_wm: DataFrame, size_hours: int = WINDOW_HOURS) -> DataFrame:
+    """Accounts and windows that lost messages because they came late.
+
+    Per window: the messages that were counted and missed, the average that was
+    reported (null if there was none) and the complete one.
+    """
+    late, in_time = ~F.col("in_time"), F.col("in_time")
+    on_time = F.when(in_time, F.col("amount"))
+    sums = _windows(txns_with_wm, size_hours).groupBy("account_id", "window_start_us").agg(
+        F.count_if(in_time).alias("counted"), F.count_if(late).alias("missed"),
+        F.sum(on_time).alias("_early"), F.count(on_time).alias("_n_early"), F.sum("amount").alias("_all"), F.count("amount").alias("_n_all"))
+    return sums.where("missed > 0").select(
+        "account_id", F.timestamp_micros("window_start_us").alias("log_ts"), "counted", "missed",
+        integer_average(F.col("_early"), F.col("_n_early")).alias("reported_amount"), integer_average(F.col("_all"), F.col("_n_all")).alias("complete_amount"))
 
 
 def window_partials(pairs: DataFrame) -> DataFrame:

@@ -4,7 +4,8 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from kiln.streaming import batches, transactions, windows
+from kiln.sources import batches
+from kiln.streaming import transactions, windows
 from kiln.streaming.report import MESSAGE_SCHEMA, REPORT_SCHEMA, file_messages, run_spend_report
 from kiln.streaming.sink import UpsertTable
 
