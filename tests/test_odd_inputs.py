@@ -111,9 +111,9 @@ def test_documents_left_without_words_leave_the_index(spark):
     assert [(r["word"], [p["doc_id"] for p in r["postings"]]) for r in merged.collect()] == [("a", [2])]
 
 
-def test_cell_table_keeps_its_layout_versions_and_mutations(spark, tmp_dir):
+def test_cell_table_keeps_versions_and_mutations(spark, tmp_dir):
     row = lambda k, value, version: (str(k), "info", "q", value, version)
-    table = cells.CellTable(spark, f"{tmp_dir}/cells", buckets=7)
+    table = cells.CellTable(spark, f"{tmp_dir}/cells")
     table.create(["info"])
     table.put(spark.createDataFrame([row(k, "new", 5) for k in range(20)], cells.CELL_SCHEMA))
     again = cells.CellTable(spark, f"{tmp_dir}/cells")
@@ -142,7 +142,7 @@ def test_a_second_run_adds_to_open_windows(spark, tmp_dir):
     class Target:
         rows = {}
 
-        def upsert(self, rows, batch_id=None):
+        def upsert(self, rows, stream, delivery):
             self.rows |= {(r["account_id"], r["log_ts"]): r["amount"] for r in rows.collect()}
 
     target, source = Target(), f"{tmp_dir}/in"
