@@ -221,7 +221,10 @@ def secret_spans(text: str, weights: Weights) -> list[tuple[int, int, int]]:
 
 
 def learn(docs: DataFrame, text_column: str = "text") -> Weights:
-    """Weights from ``SAMPLE`` different texts that hold a match, drawn by a hash; none if no text does."""
+    """Weights from ``SAMPLE`` different texts that hold a match, drawn by a hash; none if no text does.
+
+    Texts of more than ``SAMPLE_CHARS`` characters are not drawn; they are searched like all others.
+    """
     text, draw = F.col(text_column), F.xxhash64(text_column)
     marked = (F.length(text) <= SAMPLE_CHARS) & text.rlike("[0-9a-f]{32}|AKIA[A-Z0-9]{12}|(?i:password|passwd|secret|token|api_?key)[\"']? *[:=]")
     # The highest hash that is drawn is found first, so that no text moves but those of the sample.
