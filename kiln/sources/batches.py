@@ -5,8 +5,8 @@ folder for the stream that delivers it.  Folder names tell which deliveries have
 arrived, so one that is repeated after a restart is recognised, and streams that
 share a table don't get in each other's way.  Whenever sixteen folders have
 gathered they are merged, then sixteen merged ones, and so on: a read opens a few
-folders per factor of sixteen, and a row is written once for each.  Merged folders stay behind; the
-library doesn't delete what readers may have open.
+folders per factor of sixteen, and a row is written once for each.  Merged folders
+stay behind; the library doesn't delete what readers may have open.
 """
 
 from __future__ import annotations
