@@ -39,3 +39,11 @@ def rebase(path: Column, src_root: str, dest_root: str) -> Column:
     dest_root = dest_root.rstrip("/") or "/"
     return F.when(rel == F.lit(""), F.lit(dest_root)).otherwise(
         F.concat(F.lit(dest_root.rstrip("/")), F.lit("/"), rel))
+
+
+def ancestors(path: Column) -> Column:
+    """Every proper ancestor directory of an absolute path, shortest first."""
+    parts = F.split(path, "/", -1)
+    chain = F.transform(F.sequence(F.lit(2), F.size(parts) - 1),
+                        lambda i: F.array_join(F.slice(parts, 1, i), "/"))
+    return F.when(F.size(parts) > 2, chain).otherwise(F.array().cast("array<string>"))

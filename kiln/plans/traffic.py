@@ -5,8 +5,6 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -143,8 +141,6 @@ def read_merged_totals(spark: SparkSession, store_root: str) -> DataFrame:
     return VersionedTable(spark, store_root).read("totals")
 
 
-def new_store_root(spark: SparkSession, label: str) -> str:
-    return f"{scratch_dir(spark, label)}/store-{uuid.uuid4().hex[:8]}"
 
 
 # Reference SQL (DuckDB) over the same tables, used by the tests.

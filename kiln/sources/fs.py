@@ -26,10 +26,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
-def mkdirs(spark: SparkSession, path: str) -> None:
-    fs, jpath = _fs(spark, path)
-    if not fs.mkdirs(jpath):
-        raise OSError(f"cannot create directory {path}")
 
 
 def rename(spark: SparkSession, src: str, dst: str) -> None:
@@ -55,7 +51,7 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
 
 def list_files(spark: SparkSession, path: str, recursive: bool = True) -> list[tuple[str, int]]:
     """(qualified path, length) of files below ``path``, listed on the driver
-    (for small folders; use ``data_files`` for many files)."""
+    (for small folders)."""
     fs, jpath = _fs(spark, path)
     out = []
     it = fs.listFiles(jpath, recursive)
@@ -97,12 +93,3 @@ def rename_many(spark: SparkSession, pairs: list[tuple[str, str]]) -> list[tuple
                 raise err
         done.append((src, dst))
     return done
-
-
-def data_files(spark: SparkSession, path: str) -> list[str]:
-    """Qualified paths of the data files below ``path`` (names starting with '_' or
-    '.' excluded), listed by one Spark file scan that reads no file contents."""
-    if not exists(spark, path):
-        return []
-    listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
-    return [r["path"] for r in listing.select("path").collect()]
