@@ -1,12 +1,57 @@
-"""Connected components of a graph given as edges, by repeated star contraction."""
+"""Connected components of a graph given as edges.
+
+Tasks first replace each bounded run of edges by stars, node to smallest node, in
+memory; star contraction over the whole graph then joins what lies in different
+runs.  Both repeat until nothing changes.  A graph that fits in one run needs no shuffle.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kiln.llm.stored import stored
 
+#: Edges that a task holds at a time.
+RUN = 1 << 20
+
+
+def smallest_reachable(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(nodes, the smallest node that each can reach) over the edges a[i] - b[i]."""
+    nodes, ends = np.unique(np.concatenate([a, b]), return_inverse=True)
+    a, b = ends[: len(a)], ends[len(a) :]
+    low = np.arange(len(nodes))
+    while len(a):
+        np.minimum.at(low, np.maximum(a, b), np.minimum(a, b))
+        while not np.array_equal(low, low[low]):
+            low = low[low]
+        a, b = low[a], low[b]
+        a, b = a[a != b], b[a != b]
+    return nodes, nodes[low]
+
+
+def _stars_of_runs(run: int):
+    def contract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def stars() -> pa.RecordBatch:
+            nodes, low = smallest_reachable(*(np.concatenate(side) for side in zip(*held)))
+            hung = nodes != low
+            return pa.RecordBatch.from_arrays([pa.array(nodes[hung]), pa.array(low[hung])], ["a", "b"])
+
+        held, rows = [], 0
+        for batch in batches:
+            held.append([column.to_numpy(zero_copy_only=False) for column in batch.columns])
+            rows += batch.num_rows
+            if rows >= run:
+                yield stars()
+                held, rows = [], 0
+        if rows:
+            yield stars()
+    return contract
+
 
 def _stars(edges: DataFrame, larger_only: bool) -> DataFrame:
     """Hang each node's neighbours on the smallest node it knows of.
@@ -27,17 +72,20 @@ def _stars(edges: DataFrame, larger_only: bool) -> DataFrame:
     return hung.where("a != b").distinct()
 
 
-def components(edges: DataFrame) -> DataFrame:
+def components(edges: DataFrame, run: int = RUN) -> DataFrame:
     """(node, component) for every node with an edge; component is its smallest reachable node.
 
     ``edges`` has two long columns ``a`` and ``b``; direction, repeats and
-    loops don't matter.  The number of passes grows with the logarithm of the
-    longest path; no list of neighbours is ever gathered.
+    loops don't matter.  A task holds ``run`` edges at a time, and no list of
+    neighbours is ever gathered.
     """
-    now = stored(edges.where("a != b").select(
-        F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "edges")
+    now = stored(edges.where("a != b").select("a", "b"), "edges")
     before = None
     while True:
+        rows = now.count()
+        now = stored(now.coalesce(max(1, -(-rows // run))).mapInArrow(_stars_of_runs(run), "a long, b long"), "edges")
+        if rows <= run:
+            break
         now = stored(_stars(_stars(now, True), False), "edges")
         state = now.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if state == before:
