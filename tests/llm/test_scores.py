@@ -2,6 +2,7 @@ import math
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -22,27 +23,53 @@ def test_base_scores_are_exact_and_the_model_beats_them(docs, texts):
     assert sum(r["score"] for r in held) > sum(r["base_score"] for r in held)
 
 
-def test_next_token_probabilities_sum_to_one(spark):
-    known = ["a b a c", "a b b", "c a"]
-    asked = ["", "a", "b", "c", "z"]  # z stands for every token never seen
-    first = lambda rows: {r["text"]: r["score"] for r in rows}
-    rows = [(k, t) for k, t in enumerate(known + ["a", *(f"a {w}".strip() for w in asked)])]
-    scored = language_model.score_texts(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") < len(known)).collect()
-    score = {rows[r["doc_id"]][1]: r["score"] for r in scored}
-    end = {w: score_of_end(w, known) for w in asked[1:]}
-    after_a = [10 ** (score[f"a {w}"] - math.log10(end[w]) - (score["a"] - math.log10(end["a"]))) for w in asked[1:]]
-    assert sum(after_a) + end["a"] == pytest.approx(1, abs=1e-6)
-
-
-def score_of_end(word, known):
-    """Probability that a text ends after ``word``, by the model's formula."""
-    tokens = [w for t in known for w in [*t.split(), None]]
-    counts, pairs = Counter(tokens), Counter(p for t in known for p in zip(t.split(), [*t.split()[1:], None]))
-    once, twice = (sum(c == k for c in counts.values()) for k in (1, 2))
-    discount = min(max(once / max(once + 2 * twice, 1), 0.1), 0.9)
-    alone = (counts[None] - discount) / len(tokens)
-    share = language_model.PAIR_SHARE
-    return alone if not counts[word] else share * pairs[word, None] / counts[word] + (1 - share) * alone
+def counted(known):
+    """Counts of the runs of one to three tokens that end at each token; None ends and begins a text."""
+    counts = [Counter() for _ in range(language_model.ORDER)]
+    for text in known:
+        tokens = [None, *words(text), None]
+        for end in range(1, len(tokens)):
+            for size, count in enumerate(counts):
+                count[tuple(tokens[max(end - size, 0) : end + 1])] += 1
+    return counts
+
+
+def probability(token, before, counts, model):
+    """The definition of an arc's weight, from the longest state down."""
+    own = counts[0][token,]
+    weight = (own - model.discount if own else model.discount * model.seen) / model.tokens
+    for size in range(1, len(counts)):
+        state = tuple(before[-size:])
+        times = counts[0][None,] if state == (None,) else counts[len(state) - 1][state]
+        weight = (counts[size][*state, token] + model.backoff[size - 1] * weight) / (times + model.backoff[size - 1])
+    return weight
+
+
+def weights_of(counts):
+    return language_model.learn_weights(np.array([language_model._facts(np.array(list(c.values()))) for c in counts]))
+
+
+def test_scores_follow_the_definition_of_the_arcs(docs, texts):
+    counts = counted(t for i, t in texts if i % 3)
+    model = weights_of(counts)
+    for row in language_model.score_texts(docs, F.col("doc_id") % 3 != 0).collect():
+        tokens = [None, *words(texts[row["doc_id"] - 1][1]), None]
+        logs = [math.log10(probability(tokens[k], tokens[max(k - 2, 0) : k], counts, model)) for k in range(1, len(tokens))]
+        assert row["score"] == pytest.approx(sum(logs))
+
+
+def test_next_token_probabilities_sum_to_one():
+    counts = counted(["a b a c", "a b b", "c a", "a b a d"])
+    model = weights_of(counts)
+    for before in ([None], [None, "a"], ["a", "b"], ["b", "c"], ["z", "a"], ["z", "z"]):
+        # z stands for every token never seen
+        assert sum(probability(w, before, counts, model) for w in ("a", "b", "c", "d", None, "z")) == pytest.approx(1)
+
+
+def test_states_that_always_go_on_alike_back_off_less():
+    how_many, sums = np.array([0, 0, 0, 100]), np.array([0, 0, 0, 1000])
+    few, many = (language_model.new_ways(once, how_many, sums) for once in (50, 500))
+    assert few < many == pytest.approx(10)
 
 
 def test_nothing_learned_and_no_rows(spark, no_docs):
