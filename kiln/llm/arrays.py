@@ -1,7 +1,7 @@
 """Texts of Arrow batches as byte arrays: words, runs and their hashes.
 
-Batches arrive from ``mapInArrow``.  ``slices`` cuts them into pieces of a few
-megabytes, so the 64-bit work arrays stay small however long a batch is (a
+Batches arrive from ``mapInArrow``.  ``slices`` cuts them into pieces of a quarter
+megabyte, so the 64-bit work arrays stay small however long a batch is (a
 single longer text forms a piece of its own).  A null text counts as empty.
 """
 
@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-PIECE_BYTES = 1 << 20
+PIECE_BYTES = 1 << 18
 #: Bytes 0x09-0x0D and the space part words.
 SPACES = bytes([9, 10, 11, 12, 13, 32])
 _ODD = 0x9E3779B97F4A7C15
