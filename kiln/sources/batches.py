@@ -5,7 +5,8 @@ folder for the stream that delivers it.  Folder names tell which deliveries have
 arrived, so one that is repeated after a restart is recognised, and streams that
 share a table don't get in each other's way.  Whenever sixteen folders have
 gathered they are merged, then sixteen merged ones, and so on: a read opens a few
-folders per factor of sixteen, and a row is written once for each.  Merged folders
+folders per factor of sixteen, and a row is written once for each.  Batches that
+wait together are written by one job, and then still arrive one by one.  Merged folders
 stay behind; the library doesn't delete what readers may have open.
 """
 
@@ -102,9 +103,41 @@ class BatchTable:
         stamp = max(time.time_ns() // 1000, *(b.stamp + 1 for b in before), 0)
         shape = self._load([]).drop("_seq").dtypes
         self._write(rows.select(*[F.col(c).cast(t).alias(c) for c, t in shape], F.lit(stamp).alias("_seq")), stream, number, number, stamp, delivery)
+        self._merge(stream, number, number, keep)
+        return True
+
+    def add_waiting(self, rows: DataFrame, order: str, stream: str = "main") -> int:
+        """Adds many batches, each in a step of its own, by ascending values of the whole-number column ``order``.
+
+        One job writes them all.  If it stops, the batches up to some point have arrived.
+        Returns how many there were.
+        """
+        before = self.batches(stream)
+        arrived = max((b.delivery for b in before), default=-1)
+        first = max((b.last for b in before), default=0) + 1
+        stamp = max(time.time_ns() // 1000, *(b.stamp + 1 for b in before), 0)
+        columns = [F.col(c).cast(t).alias(c) for c, t in self._load([]).drop("_seq").dtypes]
+        staging = f"{self.root}/{stream}/_staging-{uuid.uuid4().hex}"
+        try:
+            numbered = rows.select(*columns, (F.lit(stamp) + F.col(order)).cast("long").alias("_seq"), F.col(order).cast("long").alias("_order"))
+            numbered.repartition("_order").write.partitionBy("_order").parquet(staging)
+            found = sorted(int(n.split("=")[1]) for n in fs.list_names(self.spark, staging) if n.startswith("_order="))
+            names = [f"b{k}-{k}.{stamp + value}.{arrived if arrived >= 0 else ''}" for k, value in enumerate(found, first)]
+            fs.rename_many(self.spark, [(f"{staging}/_order={value}", f"{self.root}/{stream}/{name}") for value, name in zip(found, names)])
+        finally:
+            fs.remove_created(self.spark, staging)
+        self._merge(stream, first, first + len(found) - 1)
+        return len(found)
+
+    def _merge(self, stream: str, first: int, last: int, keep: Column | None = None) -> None:
+        """Merges the runs of batches that became complete with batches ``first`` to ``last``."""
         width = MERGED_AT_ONCE
-        while number % width == 0:
-            merged = self.combine(self._load(current([b for b in self.batches(stream) if number - width < b.first])))
-            self._write(merged if keep is None else merged.where(keep), stream, number - width + 1, number, stamp, delivery)
+        while last // width > (first - 1) // width:
+            for end in range(((first - 1) // width + 1) * width, last + 1, width):
+                wider = -(-end // (width * MERGED_AT_ONCE)) * width * MERGED_AT_ONCE
+                if width == MERGED_AT_ONCE and first < last and wider <= last:
+                    continue  # goes into the wider run at once
+                parts = current([b for b in self.batches(stream) if end - width < b.first and b.last <= end])
+                merged = self.combine(self._load(parts))
+                self._write(merged if keep is None else merged.where(keep), stream, end - width + 1, end, parts[-1].stamp, parts[-1].delivery)
             width *= MERGED_AT_ONCE
-        return True

@@ -34,6 +34,14 @@ class UpsertTable:
         """
         return self.table.add(rows, stream, delivery)
 
+    def upsert_waiting(self, rows: DataFrame, order: str, stream: str = "main") -> int:
+        """``upsert`` for many batches that wait: one for each value of the column ``order``, in that order.
+
+        Every batch is still one step of its own, but one job writes them all, so
+        that a long queue of small batches doesn't cost a job for each.
+        """
+        return self.table.add_waiting(rows, order, stream)
+
 
 @dataclass(frozen=True)
 class DatabaseTable:

@@ -123,6 +123,20 @@ def test_two_jobs_share_a_sink(spark, tmp_dir):
     assert {r[0] for r in report(table.read())} == {1, 2, 3} and table.read().count() == 15
 
 
+def test_waiting_batches_arrive_in_order_from_one_job(spark, tmp_dir, monkeypatch):
+    sink = UpsertTable(spark, os.path.join(tmp_dir, "t"), ["account_id", "log_ts"], REPORT_SCHEMA)
+    sink.upsert(spark.createDataFrame([(1, T0, -1), (200, T0, -2)], REPORT_SCHEMA))
+    written, write = [], sink.table._write
+    monkeypatch.setattr(sink.table, "_write", lambda *a: written.append(a[2:4]) or write(*a))
+    waiting = spark.createDataFrame([(k % 7, T0, k, 2 * k) for k in range(299, -1, -1)], f"{REPORT_SCHEMA}, queue long")
+    assert sink.upsert_waiting(waiting, "queue") == 300
+    assert written == [(257, 272), (273, 288), (1, 256)]  # merged runs only
+    assert {r["account_id"]: r["amount"] for r in sink.read().collect()} == {k % 7: k for k in range(293, 300)} | {200: -2}
+    sink.upsert(spark.createDataFrame([(1, T0, 5)], REPORT_SCHEMA))
+    assert sink.upsert_waiting(waiting.limit(0), "queue") == 0
+    assert {r["account_id"]: r["amount"] for r in sink.read().collect()}[1] == 5
+
+
 def test_many_batches_are_merged(spark, tmp_dir):
     sink = UpsertTable(spark, os.path.join(tmp_dir, "t"), ["account_id", "log_ts"], REPORT_SCHEMA)
     for k in range(17):
