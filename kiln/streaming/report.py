@@ -90,19 +90,19 @@ class SpendReport:
         stream, last_batch, carried = self._known()
         if batch_id <= last_batch:
             return
+        parsed = transactions.parse_once(messages).cache()
         if self.on_error == "fail":
-            txns = transactions.fail_on_invalid(messages)
+            txns = transactions.fail_on_invalid(parsed)
         else:
-            txns = transactions.valid_transactions(messages)
+            txns = transactions.valid_transactions(parsed)
             if self.quarantine_path:
-                self._set_aside(messages, batch_id)
-        txns = txns.cache()
+                self._set_aside(parsed, batch_id)
         batch_max = txns.agg(F.max(F.unix_micros("transaction_time"))).first()[0]
         carry_col = F.lit(carried).cast("long") if carried is not None else None
         counted = windows.counted_windows(windows.with_watermark_before(txns, carry_col))
         still_needed = self._ends_after(carried)
         self.sums.add(windows.window_partials(counted), "windows", batch_id, keep=still_needed)
-        txns.unpersist()
+        parsed.unpersist()
         newest = max((v for v in (carried, batch_max) if v is not None), default=None)
         if newest != carried:
             closed = self.sums.read().where(still_needed & ~self._ends_after(newest))

@@ -61,9 +61,19 @@ def classify_messages(messages: DataFrame) -> DataFrame:
         F.col("_amount").alias("amount"), F.col("_ts").alias("transaction_time")).alias("p"))
 
 
+def parse_once(messages: DataFrame) -> DataFrame:
+    """Classified messages for caching, which the functions below take like plain ones; payloads are kept of malformed ones only."""
+    parsed = classify_messages(messages)
+    return parsed.select("topic_partition", "msg_offset", "broker_ts", F.when(~F.col("p.valid"), F.col("payload")).alias("payload"), "p")
+
+
+def _classified(messages: DataFrame) -> DataFrame:
+    return messages if "p" in messages.columns else classify_messages(messages)
+
+
 def valid_transactions(messages: DataFrame) -> DataFrame:
     """Typed transactions of the valid messages, with their message position."""
-    parsed = classify_messages(messages)
+    parsed = _classified(messages)
     row = F.struct("topic_partition", "msg_offset", "broker_ts", F.col("p.account_id").alias("account_id"),
                    F.col("p.amount").alias("amount"), F.col("p.transaction_time").alias("transaction_time"))
     return parsed.select(F.inline(F.filter(F.array(row), lambda _r: F.col("p.valid"))))
@@ -71,14 +81,14 @@ def valid_transactions(messages: DataFrame) -> DataFrame:
 
 def parse_errors(messages: DataFrame) -> DataFrame:
     """Messages whose payload is not a valid transaction, payload unchanged."""
-    parsed = classify_messages(messages)
+    parsed = _classified(messages)
     row = F.struct("topic_partition", "msg_offset", "payload")
     return parsed.select(F.inline(F.filter(F.array(row), lambda _r: ~F.col("p.valid"))))
 
 
 def fail_on_invalid(messages: DataFrame) -> DataFrame:
     """Valid transactions; the job fails at the first malformed message."""
-    parsed = classify_messages(messages)
+    parsed = _classified(messages)
     failure = F.raise_error(F.concat(
         F.lit("malformed transaction message at partition "), F.col("topic_partition").cast("string"),
         F.lit(" offset "), F.col("msg_offset").cast("string"), F.lit(": "), F.col("payload")))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from kiln.sources import batches
 from kiln.streaming import transactions, windows
-from kiln.streaming.report import MESSAGE_SCHEMA, REPORT_SCHEMA, file_messages, run_spend_report
+from kiln.streaming.report import MESSAGE_SCHEMA, REPORT_SCHEMA, SpendReport, file_messages, run_spend_report
 from kiln.streaming.sink import UpsertTable
 
 T0 = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
@@ -97,6 +97,20 @@ def test_malformed_message_fails_unless_quarantined(spark, tmp_dir):
     assert out.read().count() == 5 and spark.read.parquet(q).count() == 1
 
 
+@pytest.mark.parametrize("on_error", ["fail", "quarantine"])
+def test_a_batch_is_parsed_once(spark, tmp_dir, monkeypatch, on_error):
+    parsed, classify = [], transactions.classify_messages
+    monkeypatch.setattr(transactions, "classify_messages", lambda messages: parsed.append(1) or classify(messages))
+    rows = ["1,1,2024-01-01 10:00:00"] + ["bad"] * (on_error == "quarantine")
+    sink = UpsertTable(spark, f"{tmp_dir}/sink", ["account_id", "log_ts"], REPORT_SCHEMA)
+    job = SpendReport(spark, f"{tmp_dir}/state", sink, on_error, f"{tmp_dir}/bad")
+    job.process_batch(msgs(spark, rows), 0)
+    job.flush()
+    assert len(parsed) == 1 and sink.read().count() == 5
+    if on_error == "quarantine":
+        assert [r["payload"] for r in spark.read.parquet(f"{tmp_dir}/bad").collect()] == ["bad"]
+
+
 def test_upsert_sink_replays_change_nothing(spark, tmp_dir):
     sink = UpsertTable(spark, os.path.join(tmp_dir, "t"), ["account_id", "log_ts"], REPORT_SCHEMA)
     b1 = spark.createDataFrame([(1, T0, 5), (2, T0, 6)], REPORT_SCHEMA)
